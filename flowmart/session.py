@@ -58,15 +58,23 @@ def store_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set under the store root only if unset."""
+    """The cluster's checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, one is set under the store root. The
+    SparkContext is pointed at the same folder so `DataFrame.checkpoint`
+    writes there too.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or store_path(spark, "_checkpoints")
-    sc.setCheckpointDir(target)
-    return (sc.getCheckpointDir() or target).rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    target = store_path(spark, "_checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(target)
+    return target
 
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
