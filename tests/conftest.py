@@ -3,6 +3,7 @@ and checkpoint folders, and DuckDB views over the source tables."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -65,6 +66,8 @@ def duck(scale_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
