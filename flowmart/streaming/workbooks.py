@@ -10,15 +10,11 @@ after a restart rewrites the same partitions: nothing is added twice.
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmart.operators import layout
-from flowmart.sources.workbooks import sheet_rows
+from flowmart.sources.workbooks import parse_workbook_files
 
 STOCK_STREAM_COLUMNS = ["workbook", "destination", "destination_code", "origin", "origin_code",
                         "coverage", "data_type", "year", "total", "male", "female"]
@@ -28,24 +24,6 @@ STOCK_STREAM_SCHEMA = ("destination string, destination_code string, origin stri
                        "total double, male double, female double, workbook string")
 
 
-def parse_workbook_rows(files: DataFrame, cell_names: list[str], sheet: str = "Table 1",
-                        header_row: int = 10) -> DataFrame:
-    """Sheet rows of binary workbook rows (`path`, `content`), cells by position."""
-    width = len(cell_names)
-    schema = ", ".join(["workbook string", "sheet_row int"] + [f"`{n}` string" for n in cell_names])
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = posixpath.basename(path)
-                rows = [[name, r, *cells]
-                        for r, cells in sheet_rows(bytes(content), sheet, header_row + 1, width)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["workbook", "sheet_row", *cell_names])
-
-    return files.select("path", "content").mapInPandas(parse, schema)
-
-
 def merge_workbooks(batch: DataFrame, sink: str, cell_names: list[str]) -> None:
     """Replace the sink partition of every workbook in the batch with its stock rows.
 
@@ -56,14 +34,14 @@ def merge_workbooks(batch: DataFrame, sink: str, cell_names: list[str]) -> None:
     newest = Window.partitionBy("_name").orderBy(F.col("modificationTime").desc(),
                                                  F.col("path").desc())
     latest = named.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
-    cells = parse_workbook_rows(latest, cell_names)
+    cells = parse_workbook_files(latest, cell_names).drop("sheet_name")
     tidy = layout.tidy_stock(cells, cell_names, keys=["workbook"])
     (tidy.select(*STOCK_STREAM_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("workbook").parquet(sink))
 
 
 def run_workbook_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                        cell_names: list[str], files_per_trigger: int | None = 1,
+                        cell_names: list[str], files_per_trigger: int | None = None,
                         available_now: bool = True, await_end: bool = True):
     """Load workbooks arriving under `folder` (any depth) into the stock table at `sink`."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
