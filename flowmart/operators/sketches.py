@@ -8,7 +8,7 @@ so memory per group stays bounded however many lines a period holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import parse_decimal
@@ -53,8 +53,8 @@ def top_destinations_by_share(lines: DataFrame, origin: str = "BRA",
 
     Counts are the valid, non-negative numbers. Destinations are few (one per
     country), so the per-destination sums are computed exactly with a
-    partially aggregated `groupBy`; the share then needs only a window over
-    that one-row-per-destination result.
+    partially aggregated `groupBy`; the grand total is one more aggregate
+    over those sums, and the share test is a filter against it.
     """
     value = parse_decimal("number")
     per_dest = (
@@ -62,10 +62,8 @@ def top_destinations_by_share(lines: DataFrame, origin: str = "BRA",
         .select(strip_ws("country").alias("destination"), value.alias("value"))
         .where(F.col("destination").isNotNull() & (F.col("value") >= 0))
         .groupBy("destination").agg(F.sum("value").alias("total"))
-    )
-    everything = Window.partitionBy()
-    return (
-        per_dest.withColumn("_share", F.col("total") / F.sum("total").over(everything))
-        .where(F.col("_share") >= min_share)
-        .select("destination", "total")
-    )
+    ).persist()
+    grand = per_dest.agg(F.sum("total")).first()[0]
+    if not grand:
+        return per_dest.where(F.lit(False))
+    return per_dest.where(F.col("total") / F.lit(grand) >= min_share).select("destination", "total")
