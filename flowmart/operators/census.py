@@ -156,6 +156,28 @@ def education_features(lines: DataFrame, origin: str = "BRA") -> DataFrame:
     })
 
 
+def education_features_all_origins(lines: DataFrame) -> DataFrame:
+    """Education features for every origin code in one pass.
+
+    The same sums, row counts and sex ratios as `education_features`, keyed by
+    (origin, period, education group), where origin is coub stripped and
+    upper-cased (NULL origins are dropped). One partially aggregated shuffle
+    serves all origins, instead of one scan per origin.
+    """
+    agg = (
+        lines.withColumn("origin", norm_code("coub"))
+        .withColumn("education_group", education_group())
+        .where(F.col("origin").isNotNull() & F.col("education_group").isNotNull())
+        .groupBy("origin", "data_period", "education_group")
+        .agg(*_sex_sums("total_migrants", "total_male", "total_female"),
+             F.count(F.lit(1)).alias("row_count"))
+    )
+    return agg.withColumns({
+        "male_ratio": safe_ratio(F.col("total_male"), F.col("total_migrants")),
+        "female_ratio": safe_ratio(F.col("total_female"), F.col("total_migrants")),
+    })
+
+
 def summable(number: Column | str = "number") -> Column:
     """Lines whose count is a number, NULL or blank (blank and NULL sum as NULL)."""
     return is_blank(number) | is_decimal(number)

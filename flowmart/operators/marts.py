@@ -11,11 +11,11 @@ concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import safe_ratio
-from flowmart.functions.text import contains_ci, strip_ws
+from flowmart.functions.text import strip_ws
 from flowmart.operators.stock import filter_origin
 
 
@@ -122,5 +122,22 @@ def outflow_by_destination_all_origins(stock: DataFrame) -> DataFrame:
     return with_sex_ratios(agg)
 
 
-def origin_matches(name: str) -> Column:
-    return contains_ci("origin", name)
+def origin_shares(stock: DataFrame) -> DataFrame:
+    """Each origin's share of a destination's stock per year.
+
+    Keys are normalised (origin stripped and lower-cased, destination
+    stripped); rows without destination, origin, year or total are left out.
+    The share is the origin's total over the destination-year total (NULL
+    when that is 0). The window runs after aggregation, so a partition holds
+    one row per origin of a destination-year.
+    """
+    pairs = (
+        stock.where(F.col("destination").isNotNull() & F.col("origin").isNotNull()
+                    & F.col("year").isNotNull() & F.col("total").isNotNull())
+        .groupBy(strip_ws("destination").alias("destination"), "year",
+                 F.lower(strip_ws("origin")).alias("origin"))
+        .agg(F.sum("total").alias("total"))
+    )
+    whole = Window.partitionBy("destination", "year")
+    return pairs.withColumn("destination_total", F.sum("total").over(whole)) \
+        .withColumn("share", safe_ratio(F.col("total"), F.col("destination_total")))

@@ -84,6 +84,11 @@ def education_features(spark: SparkSession, tables_dir: str, origin: str = "BRA"
     return read_table(spark, name)
 
 
+def education_features_every_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education features of every origin code from current census lines."""
+    return census.education_features_all_origins(current_lines(spark, tables_dir))
+
+
 def staged_census_view(spark: SparkSession, tables_dir: str, view: str = "stg_census") -> DataFrame:
     return publish_view(census.stage_census(_lines(spark, tables_dir)), view)
 
@@ -207,6 +212,21 @@ WHERE g IS NOT NULL
 GROUP BY 1, 2
 """
 
+EDUCATION_ALL_ORIGINS_SQL = _CURRENT + f"""
+SELECT o AS origin, data_period, g AS education_group, sum(v) AS total_migrants,
+       sum(CASE WHEN s IN ('male', 'm') THEN v END) AS total_male,
+       sum(CASE WHEN s IN ('female', 'f') THEN v END) AS total_female,
+       count(*) AS row_count,
+       sum(CASE WHEN s IN ('male', 'm') THEN v END) / nullif(sum(v), 0) AS male_ratio,
+       sum(CASE WHEN s IN ('female', 'f') THEN v END) / nullif(sum(v), 0) AS female_ratio
+FROM (SELECT upper({_strip_sql('coub')}) AS o, data_period, {_num_sql('number')} AS v, {_SEX} AS s,
+             CASE lower({_strip_sql('edu_lfs')}) WHEN 'high' THEN 'high education'
+               WHEN 'medium' THEN 'medium education' WHEN 'low' THEN 'low education' END AS g
+      FROM cur)
+WHERE g IS NOT NULL AND o IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 QUALITY_REPORT_SQL = f"""
 WITH latest AS (
   SELECT file_id FROM (

@@ -133,6 +133,11 @@ def top_destinations_every_origin(spark: SparkSession, tables_dir: str, k: int =
     return ranking.top_destinations_per_origin(_stock(spark, tables_dir), k)
 
 
+def origin_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each origin's share of every destination's stock, per year."""
+    return marts.origin_shares(_stock(spark, tables_dir))
+
+
 def stock_quality(spark: SparkSession, tables_dir: str, name: str = "stock_quality") -> DataFrame:
     write_table(quality.stock_quality_report(_stock(spark, tables_dir)), name)
     return read_table(spark, name)
@@ -286,6 +291,20 @@ SELECT origin, destination, total, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 5
 """
 
+ORIGIN_SHARES_SQL = f"""
+WITH p AS (
+  SELECT {_STRIP.format('destination')} AS destination, year,
+         lower({_STRIP.format('origin')}) AS origin, sum(total) AS total
+  FROM stock_long
+  WHERE destination IS NOT NULL AND origin IS NOT NULL AND year IS NOT NULL
+        AND total IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT destination, year, origin, total,
+       sum(total) OVER (PARTITION BY destination, year) AS destination_total,
+       total / nullif(sum(total) OVER (PARTITION BY destination, year), 0) AS share
+FROM p
+"""
+
 STOCK_QUALITY_SQL = f"""
 WITH c AS (
   SELECT count(*) AS all_rows,

@@ -81,3 +81,16 @@ def test_heavy_destinations(spark, sf):
             assert d in got and abs(got[d] - v) <= 0.02 * v
         if v / total < 0.01:
             assert d not in got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_education_all_origins(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_same_rows(c.education_features_every_origin(spark, folder),
+                     c.EDUCATION_ALL_ORIGINS_SQL, folder)
+    brazil = {(r.data_period, r.education_group): r.total_migrants
+              for r in c.education_features_every_origin(spark, folder).collect()
+              if r.origin == "BRA"}
+    single = {(r.data_period, r.education_group): r.total_migrants
+              for r in c.education_features(spark, folder).collect()}
+    assert brazil == single

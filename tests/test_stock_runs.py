@@ -43,3 +43,7 @@ def test_odd_rows(spark, run, sql, ordered):
     import os
     odd = os.path.join(data_root(), "odd")
     assert_same_rows(run(spark, odd), sql, odd, ordered=ordered)
+
+
+def test_origin_shares(spark, sf):
+    assert_same_rows(r.origin_shares(spark, sf), r.ORIGIN_SHARES_SQL, sf)
