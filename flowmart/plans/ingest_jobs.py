@@ -23,7 +23,7 @@ from flowmart.operators.census import CENSUS_COLUMNS
 from flowmart.operators.stock import STOCK_COLUMNS, canonical_summary
 from flowmart.session import store_path
 from flowmart.sources import archives, clean_csv, csv_tree, workbooks
-from flowmart.sources.tables import read_table, remove_path, write_table
+from flowmart.sources.tables import read_table, remove_table, write_table
 
 CENSUS_TABLE = "census"
 STOCK_TABLE = "stock"
@@ -94,7 +94,7 @@ def ingest(spark: SparkSession, census_root: str, stock_paths: str | list[str])
     one row per table written with its row count.
     """
     for table in (CENSUS_TABLE, STOCK_TABLE, SUMMARY_TABLE):
-        remove_path(spark, store_path(spark, table))
+        remove_table(spark, store_path(spark, table))
     census = census_ingest(spark, census_root)
     stock = stock_workbook_load(spark, stock_paths)
     counts = [(CENSUS_TABLE, census.count()), (STOCK_TABLE, stock.count())]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.operators import marts, quality, ranking, series, stock
-from flowmart.session import store_path
 from flowmart.sources.tables import publish_view, read_source, read_table, write_table
 
 
@@ -166,10 +165,6 @@ def outflow_report(spark: SparkSession, tables_dir: str, name: str = "brazil", c
     return ranking.top_destinations(summary, name, code, limit, year)
 
 
-def summary_path(spark: SparkSession, name: str = "summary") -> str:
-    return store_path(spark, name)
-
-
 # Reference SQL (DuckDB dialect, over the source tables registered as views by
 # name) stating what each run above returns; the tests compare with it.
 _STRIP = r"regexp_replace({0}, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')"

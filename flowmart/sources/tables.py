@@ -3,8 +3,10 @@
 A *table* is a Parquet folder under the store root, replaced as a whole on
 every write. The new version is written beside the old one and swapped in by
 a rename, so a reader sees the old rows, the new rows, or (for the instant
-between delete and rename) no table, but never a mix. A *view* is a session
-temp view: a named lazy plan, with no data copied.
+between delete and rename) no table, but never a mix. Every table carries a
+marker file, and a folder without it is never deleted or replaced: the
+library only removes tables it wrote. A *view* is a session temp view: a
+named lazy plan, with no data copied.
 """
 
 from __future__ import annotations
@@ -38,8 +40,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote (tables, stores, model folders)."""
+TABLE_MARKER = "_FLOWMART_TABLE"
+
+
+class NotAFlowmartTable(IOError):
+    """A folder that this library did not write is in the way."""
+
+
+def _mark_table(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
+    fs.create(jpath, True).close()
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table this library wrote; a missing path is fine.
+
+    Raises `NotAFlowmartTable` for a folder without the table marker, so a
+    wrong path never deletes data the library did not write.
+    """
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return
+    if not is_table(spark, path):
+        raise NotAFlowmartTable(f"{path} was not written by flowmart; not removing it")
+    fs.delete(jpath, True)
+
+
+def _remove_own_staging(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
@@ -59,19 +90,24 @@ def write_table_at(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Fully replace the Parquet table at `path` with `df`.
 
     The rows are first written to a staging folder next to the target; only a
-    complete write is swapped in. Missing parent folders are created.
+    complete write is swapped in. Missing parent folders are created. Raises
+    `NotAFlowmartTable` (before writing anything) when `path` holds a folder
+    this library did not write.
     """
     spark = df.sparkSession
+    if path_exists(spark, path) and not is_table(spark, path):
+        raise NotAFlowmartTable(f"{path} was not written by flowmart; not replacing it")
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
         writer.parquet(staging)
+        _mark_table(spark, staging)
     except Exception:
-        remove_path(spark, staging)
+        _remove_own_staging(spark, staging)
         raise
-    remove_path(spark, path)
+    remove_table(spark, path)
     _rename(spark, staging, path)
     return path
 

@@ -104,7 +104,12 @@ def run_latest_delivery_stream(spark: SparkSession, landing: str, schema: Struct
     log_path = sink.rstrip("/") + "__deliveries"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = (prepare(batch) if prepare else batch).persist()
+        if prepare is None:
+            # Raw lines are re-read rather than cached: the winner search
+            # reads only the four delivery columns of the batch.
+            merge_latest(batch, sink, log_path)
+            return
+        prepared = prepare(batch).persist()
         try:
             merge_latest(prepared, sink, log_path)
         finally:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from flowmart.plans import marts_build
 from flowmart.plans import census_runs, stock_runs
