@@ -35,9 +35,14 @@ def all_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_quarantine(spark: SparkSession, tables_dir: str,
-                     name: str = "census_count_quarantine") -> DataFrame:
-    """Set aside current lines whose count is missing, negative or not a number."""
-    write_table(quality.census_count_quarantine(current_lines(spark, tables_dir)), name)
+                     name: str = "census_count_quarantine",
+                     valid_name: str = "census_counted") -> DataFrame:
+    """Split current lines: set aside those whose count is missing, negative or
+    not a number (with the reason) and store the valid lines as the counted
+    census table. Returns the quarantine."""
+    lines = current_lines(spark, tables_dir)
+    write_table(quality.census_count_quarantine(lines), name)
+    write_table(lines.where(quality.count_reason(F.col("number")).isNull()), valid_name)
     return read_table(spark, name)
 
 

@@ -94,3 +94,10 @@ def test_education_all_origins(spark, scale):
     single = {(r.data_period, r.education_group): r.total_migrants
               for r in c.education_features(spark, folder).collect()}
     assert brazil == single
+
+
+def test_quarantine_and_counted_lines_partition_current_lines(spark, sf):
+    from flowmart.session import store_path
+    quarantined = c.count_quarantine(spark, sf).count()
+    counted = spark.read.parquet(store_path(spark, "census_counted")).count()
+    assert quarantined + counted == c.current_lines(spark, sf).count()
