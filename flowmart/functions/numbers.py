@@ -34,9 +34,14 @@ def is_blank(col: Column | str) -> Column:
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """The number written in the text, or NULL; never raises, never NaN."""
+    """The number written in the text, or NULL; never raises, never NaN.
+
+    A number too large for a double (such as 1e1000) is NULL rather than
+    infinite, so it cannot poison a sum.
+    """
     s = strip_ws(_col(col))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
