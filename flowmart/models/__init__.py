@@ -1,0 +1 @@
+"""Spark ML model of education outflow: training set, split, forest, scoring."""

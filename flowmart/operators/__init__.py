@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: staging, reshaping, marts, reports, sketches."""

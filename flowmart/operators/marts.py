@@ -20,6 +20,7 @@ from flowmart.operators.stock import filter_origin
 
 
 def sex_totals() -> list[Column]:
+    """The three sums behind every sex-ratio mart."""
     return [
         F.sum("total").alias("total_migrants"),
         F.sum("male").alias("total_male"),
@@ -29,6 +30,7 @@ def sex_totals() -> list[Column]:
 
 def with_sex_ratios(df: DataFrame, total: str = "total_migrants",
                     male: str = "total_male", female: str = "total_female") -> DataFrame:
+    """Add male and female ratios of the summed totals (NULL when the total is NULL or 0)."""
     return df.withColumns({
         "male_ratio": safe_ratio(F.col(male), F.col(total)),
         "female_ratio": safe_ratio(F.col(female), F.col(total)),

@@ -47,6 +47,7 @@ def count_quarantine(spark: SparkSession, tables_dir: str,
 
 
 def origin_totals_by_period(spark: SparkSession, tables_dir: str, origin: str = "BRA") -> DataFrame:
+    """One origin code's census counts per period and destination (current lines)."""
     return census.origin_totals_by_period(current_lines(spark, tables_dir), origin)
 
 
@@ -64,10 +65,12 @@ def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sex_ratio_by_period(spark: SparkSession, tables_dir: str, origin: str = "BRA") -> DataFrame:
+    """One origin code's counts by sex and sex ratios per period (current lines)."""
     return census.sex_ratio_by_period(current_lines(spark, tables_dir), origin)
 
 
 def quality_report(spark: SparkSession, tables_dir: str, name: str = "census_quality") -> DataFrame:
+    """Count census lines failing each check per period, over all deliveries, and store the report."""
     report = quality.census_quality_report(_lines(spark, tables_dir), _files(spark, tables_dir),
                                            census.CENSUS_COLUMNS)
     write_table(report, name)
@@ -75,10 +78,12 @@ def quality_report(spark: SparkSession, tables_dir: str, name: str = "census_qua
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each period's current files that carry each column, to catch schema drift."""
     return deliveries.schema_drift(_files(spark, tables_dir))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that arrived after a later period's, and re-deliveries."""
     return deliveries.late_deliveries(_files(spark, tables_dir))
 
 
@@ -95,11 +100,13 @@ def education_features_every_origin(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def staged_census_view(spark: SparkSession, tables_dir: str, view: str = "stg_census") -> DataFrame:
+    """Stage the census lines and publish them as a view."""
     return publish_view(census.stage_census(_lines(spark, tables_dir)), view)
 
 
 def origin_features_table(spark: SparkSession, tables_dir: str,
                           name: str = "census_features") -> DataFrame:
+    """Store the census lines of one origin matched loosely by code, raw names kept."""
     write_table(census.census_features(_lines(spark, tables_dir)), name)
     return read_table(spark, name)
 
@@ -111,6 +118,7 @@ def sums_by_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grand total of the census counts (the count column alone)."""
     return census.sum_by_all(_lines(spark, tables_dir).select("number"))
 
 
@@ -126,14 +134,17 @@ def year_summary(spark: SparkSession, tables_dir: str, name: str = "year_summary
 
 
 def distinct_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct dimension tuples and exact line counts per period."""
     return sketches.distinct_tuples_by_period(all_delivered_lines(spark, tables_dir))
 
 
 def count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of valid counts per period."""
     return sketches.count_quantiles(all_delivered_lines(spark, tables_dir))
 
 
 def heavy_destinations(spark: SparkSession, tables_dir: str, origin: str = "BRA") -> DataFrame:
+    """Destinations holding a large share of one origin's counted migrants."""
     return sketches.top_destinations_by_share(_lines(spark, tables_dir), origin)
 
 

@@ -63,11 +63,13 @@ def stock_by_year(spark: SparkSession, tables_dir: str, name: str = "stock_by_ye
 
 
 def origin_rows(spark: SparkSession, tables_dir: str, name: str = "brazil") -> DataFrame:
+    """Stock rows of one origin, matched by name substring ignoring case."""
     return stock.filter_origin(_stock(spark, tables_dir), name)
 
 
 def origin_or_code_rows(spark: SparkSession, tables_dir: str, name: str = "brazil",
                         code: str = "bra", year: int | None = 2024) -> DataFrame:
+    """Stock rows of one origin by name substring or exact code, for one year."""
     return stock.filter_origin_or_code(_stock(spark, tables_dir), name, code, year)
 
 
@@ -77,6 +79,7 @@ def staged_stock_view(spark: SparkSession, tables_dir: str, view: str = "stg_sto
 
 
 def stock_with_clean_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows with all keys present and the names stripped."""
     return stock.clean_keys(_stock(spark, tables_dir))
 
 
@@ -88,26 +91,31 @@ def build_summary(spark: SparkSession, tables_dir: str, name: str = "summary") -
 
 def flow_features_table(spark: SparkSession, tables_dir: str, origin: str = "brazil",
                         name: str = "flow_features") -> DataFrame:
+    """Store per-row sex ratios and differences for one origin's staged stock."""
     write_table(marts.flow_features(_staged(spark, tables_dir), origin), name)
     return read_table(spark, name)
 
 
 def outflow_by_destination_view(spark: SparkSession, tables_dir: str, origin: str = "brazil",
                                 view: str = "outflow_by_destination") -> DataFrame:
+    """Publish one origin's sex totals and ratios per destination and year."""
     return publish_view(marts.outflow_by_destination(_staged(spark, tables_dir), origin), view)
 
 
 def outflow_by_year_view(spark: SparkSession, tables_dir: str, origin: str = "brazil",
                          view: str = "outflow_by_year") -> DataFrame:
+    """Publish one origin's sex totals and ratios per year."""
     return publish_view(marts.outflow_by_year(_staged(spark, tables_dir), origin), view)
 
 
 def sex_breakdown_view(spark: SparkSession, tables_dir: str,
                        view: str = "sex_breakdown") -> DataFrame:
+    """Publish sex totals, row counts and ratios per data type and year."""
     return publish_view(marts.sex_breakdown(_staged(spark, tables_dir)), view)
 
 
 def outflow_all_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex totals and ratios per origin, destination and year, all origins at once."""
     return marts.outflow_by_destination_all_origins(_stock(spark, tables_dir))
 
 
@@ -119,16 +127,19 @@ def largest_flows(spark: SparkSession, tables_dir: str, limit: int = 20) -> Data
 
 def origin_top_destinations(spark: SparkSession, tables_dir: str, name: str = "brazil",
                             code: str = "bra", limit: int = 20) -> DataFrame:
+    """One origin's top destinations by total summed over all years."""
     return ranking.top_destinations(_stock(spark, tables_dir), name, code, limit)
 
 
 def origin_top_destinations_in_year(spark: SparkSession, tables_dir: str, name: str = "brazil",
                                     code: str = "bra", limit: int = 20,
                                     year: int = 2024) -> DataFrame:
+    """One origin's top destinations in one year."""
     return ranking.top_destinations(_stock(spark, tables_dir), name, code, limit, year)
 
 
 def top_destinations_every_origin(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The largest destinations of every origin at once."""
     return ranking.top_destinations_per_origin(_stock(spark, tables_dir), k)
 
 
@@ -138,6 +149,7 @@ def origin_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_quality(spark: SparkSession, tables_dir: str, name: str = "stock_quality") -> DataFrame:
+    """Count stock rows failing each check and store the report."""
     write_table(quality.stock_quality_report(_stock(spark, tables_dir)), name)
     return read_table(spark, name)
 

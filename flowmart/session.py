@@ -54,6 +54,7 @@ def store_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the store root."""
     return _join(store_root(spark), *parts)
 
 
@@ -78,4 +79,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the checkpoint root."""
     return _join(checkpoint_root(spark), *parts)

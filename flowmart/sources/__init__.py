@@ -1,0 +1 @@
+"""Readers for delivered files (CSV trees, exports, workbooks, archives) and table storage."""

@@ -26,6 +26,7 @@ class MissingCsvMember(ValueError):
 
 
 def first_csv_member(archive: zipfile.ZipFile) -> str:
+    """Name of the first member ending in .csv (any case), in archive order."""
     for info in archive.infolist():
         if not info.is_dir() and info.filename.lower().endswith(".csv"):
             return info.filename

@@ -36,6 +36,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system."""
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -53,6 +54,7 @@ def _mark_table(spark: SparkSession, path: str) -> None:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a table this library wrote (it carries the marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
 
 

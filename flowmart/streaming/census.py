@@ -34,6 +34,7 @@ def census_incremental_ingest(spark: SparkSession, landing: str, sink: str, chec
 
 
 def read_census_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The census table maintained by the incremental load, in published column order."""
     return d.read_partitioned(spark, sink, CENSUS_DELIVERY_SCHEMA).select(
         *DELIVERY_COLUMNS, *CENSUS_COLUMNS)
 

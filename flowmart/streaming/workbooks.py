@@ -64,5 +64,6 @@ def run_workbook_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
 
 
 def read_stock_stream_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The stock table maintained by the workbook stream."""
     return spark.read.schema(STOCK_STREAM_SCHEMA).option("basePath", sink).parquet(sink) \
         .select(*STOCK_STREAM_COLUMNS)
