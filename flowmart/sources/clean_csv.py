@@ -45,6 +45,12 @@ def _field_count(value: Column) -> Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def _header_line(lines: DataFrame, min_cells: int, where: Column) -> list:
+    """The first qualifying line within `where` (top-1, no full sort)."""
+    return (lines.where(where & (nonblank_cells(F.col("value")) >= min_cells))
+            .orderBy("_block", "_pos").limit(1).collect())
+
+
 def read_clean_csv(spark: SparkSession, path: str, empty_as: str | None = "",
                    min_cells: int = 2) -> DataFrame:
     """Read a CSV whose header follows junk lines; every column as text.
@@ -57,8 +63,8 @@ def read_clean_csv(spark: SparkSession, path: str, empty_as: str | None = "",
     also `empty_as`. Raises if no line has a non-blank cell.
     """
     lines = _lines_in_order(spark, path)
-    first = (lines.where(nonblank_cells(F.col("value")) >= min_cells)
-             .orderBy("_block", "_pos").limit(1).collect())
+    first = _header_line(lines, min_cells, F.col("_block") == 0) or \
+        _header_line(lines, min_cells, F.lit(True))
     if not first:
         raise ValueError(f"no header line in {path}")
     header_line, block, pos = first[0]["value"], first[0]["_block"], first[0]["_pos"]
