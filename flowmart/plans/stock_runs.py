@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmart.functions.text import strip_ws
 from flowmart.operators import marts, quality, ranking, series, stock
 from flowmart.sources.tables import publish_view, read_source, read_table, write_table
 
@@ -166,6 +167,24 @@ def destination_growth(spark: SparkSession, tables_dir: str, origin: str = "braz
                               previous="previous_total", delta="delta", rate="growth_rate")
 
 
+def growth_all_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock growth per (origin, destination) across years, for every origin at once.
+
+    Names are normalised (origin stripped and lower-cased, destination
+    stripped); totals are summed per year first, so each window partition is
+    one origin-destination series of at most one row per year.
+    """
+    totals = (
+        _staged(spark, tables_dir)
+        .where(F.col("year").isNotNull())
+        .groupBy(F.lower(strip_ws("origin")).alias("origin"),
+                 strip_ws("destination").alias("destination"), "year")
+        .agg(F.sum("total").alias("total_migrants"))
+    )
+    return series.with_growth(totals, "total_migrants", ["origin", "destination"], "year",
+                              previous="previous_total", delta="delta", rate="growth_rate")
+
+
 def outflow_report(spark: SparkSession, tables_dir: str, name: str = "brazil", code: str = "bra",
                    limit: int = 10, year: int | None = 2020) -> DataFrame:
     """The outflow run: rebuild and store the summary, then list the top destinations.
@@ -332,6 +351,23 @@ UNPIVOT (rows FOR check_name IN (all_rows, null_destination, null_origin, null_y
          null_total, zero_total, blank_name, padded_name, repeated_row, sex_mismatch))
 """
 
+GROWTH_ALL_ORIGINS_SQL = f"""
+WITH t AS (
+  SELECT lower({_STRIP.format('origin')}) AS origin, {_STRIP.format('destination')} AS destination,
+         year, sum(total) AS total_migrants
+  FROM stock_long
+  WHERE destination IS NOT NULL AND origin IS NOT NULL AND year IS NOT NULL
+  GROUP BY 1, 2, 3),
+p AS (
+  SELECT *, lag(total_migrants) OVER (PARTITION BY origin, destination ORDER BY year)
+           AS previous_total
+  FROM t)
+SELECT origin, destination, year, total_migrants, previous_total,
+       total_migrants - previous_total AS delta,
+       (total_migrants - previous_total) / nullif(previous_total, 0) AS growth_rate
+FROM p
+"""
+
 DESTINATION_GROWTH_SQL = """
 WITH t AS (
   SELECT destination, year, sum(total) AS total_migrants FROM stock_long

@@ -47,3 +47,11 @@ def test_odd_rows(spark, run, sql, ordered):
 
 def test_origin_shares(spark, sf):
     assert_same_rows(r.origin_shares(spark, sf), r.ORIGIN_SHARES_SQL, sf)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_growth_all_origins(spark, scale):
+    from tests.conftest import data_root
+    import os
+    folder = os.path.join(data_root(), scale)
+    assert_same_rows(r.growth_all_origins(spark, folder), r.GROWTH_ALL_ORIGINS_SQL, folder)
