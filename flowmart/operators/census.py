@@ -4,10 +4,11 @@ Census lines arrive as files; one file (a *delivery*) can be re-delivered
 later under the same period folder and name, and then replaces the earlier
 rows. `latest_deliveries` picks one delivery per file from the delivery log,
 which has one row per file, so the window runs over files, never lines. The
-lines are then joined to that small table; adaptive execution turns the join
-into a broadcast when the delivery log is under the broadcast threshold
-(measured at run time) and otherwise keeps a sort-merge join whose skewed
-partitions (one file may hold a third of all lines) it splits.
+lines are then joined to that small table. Its byte size is measured first
+(`flowmart.operators.joins.broadcast_if_small`): under the limit it is
+broadcast and the lines are never shuffled for the join; above it the join
+shuffles and adaptive execution splits skewed partitions (one file may hold a
+third of all lines).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import is_blank, is_decimal, parse_decimal, safe_ratio
 from flowmart.functions.text import contains_ci, norm_code, sex_of, strip_ws
+from flowmart.operators.joins import broadcast_if_small
 
 # The census columns, in the order of the published census table.
 CENSUS_COLUMNS = [
@@ -74,7 +76,7 @@ def with_delivery(lines: DataFrame, files: DataFrame, latest_only: bool = True,
                   columns: tuple[str, ...] = ("data_period", "source_file")) -> DataFrame:
     """Attach delivery columns to census lines; with `latest_only`, drop superseded lines."""
     chosen = latest_deliveries(files) if latest_only else files
-    return lines.join(chosen.select("file_id", *columns), "file_id")
+    return lines.join(broadcast_if_small(chosen.select("file_id", *columns)), "file_id")
 
 
 def count_value(number: Column | str = "number") -> Column:

@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from flowmart.functions.numbers import is_decimal, parse_decimal
 from flowmart.functions.text import norm_code
+from flowmart.operators.joins import broadcast_if_small
 from flowmart.sources.tables import path_exists
 
 FILE_KEY = ["data_period", "source_file"]
@@ -76,7 +77,7 @@ def merge_latest(batch: DataFrame, sink: str, log_path: str) -> None:
     try:
         if winners.isEmpty():
             return
-        rows = batch.join(winners.select("file_id"), "file_id", "left_semi")
+        rows = batch.join(broadcast_if_small(winners.select("file_id")), "file_id", "left_semi")
         _write_partitions(rows, sink)
         _write_partitions(winners.select(*FILE_KEY, *DELIVERY), log_path)
     finally:
