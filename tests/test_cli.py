@@ -25,3 +25,10 @@ def test_transform_year_summary_outflow_and_model(spark, sf):
     scored = cli.score(spark, f"{sf}/scenarios.parquet")
     assert scored.count() == spark.read.parquet(f"{sf}/scenarios.parquet").count()
     assert read_table(spark, "scenario_predictions").count() == scored.count()
+
+
+def test_command_line_entry(spark, sf, capsys):
+    write_table(spark.read.parquet(f"{sf}/stock_long.parquet"), ingest_jobs.STOCK_TABLE)
+    assert cli.main(["outflow", "--limit", "3", "--year", "2020"]) == 0
+    out = capsys.readouterr().out
+    assert "destination" in out and "2020" in out
