@@ -12,10 +12,12 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = 50_000
@@ -81,3 +83,8 @@ def read_zipped_csvs(spark: SparkSession, paths: str | list[str], columns: list[
     if isinstance(paths, str):
         reader = reader.option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
     return reader.load(paths).select("path", "content").mapInPandas(parse, schema)
+
+
+# Executors need not have this package installed: functions defined here
+# travel with the tasks that call them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
