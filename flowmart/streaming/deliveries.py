@@ -2,7 +2,7 @@
 
 Deliveries land as Parquet files in a folder (one file or more per delivery,
 each row a census line carrying its delivery's `file_id`, `delivered_at`,
-`data_period` and `source_file`; the CSV loaders can write them). A file
+`data_period` and `source_file`, as an upstream loader writes them). A file
 stream reads them in arrival order and every micro-batch is merged into the
 sink with `foreachBatch`:
 
