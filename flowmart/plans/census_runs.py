@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmart.functions.numbers import is_decimal
 from flowmart.operators import census, deliveries, quality, series, sketches
 from flowmart.sources.tables import publish_view, read_source, read_table, write_table
 
@@ -99,6 +100,24 @@ def education_features_every_origin(spark: SparkSession, tables_dir: str) -> Dat
     return census.education_features_all_origins(current_lines(spark, tables_dir))
 
 
+def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and origin code: files mentioning the origin, lines, lines with a valid count.
+
+    Over current lines; origin is coub stripped and upper-cased (NULL its own
+    group). Lines are first reduced to one row per (period, origin, file)
+    with partial sums, so the distinct-file count never holds raw lines.
+    """
+    per_file = (
+        current_lines(spark, tables_dir)
+        .groupBy("data_period", census.norm_code("coub").alias("origin"), "file_id")
+        .agg(F.count(F.lit(1)).alias("lines"),
+             F.count(F.when(is_decimal("number"), 1)).alias("valid_lines"))
+    )
+    return per_file.groupBy("data_period", "origin").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").cast("long").alias("lines"),
+        F.sum("valid_lines").cast("long").alias("valid_lines"))
+
+
 def staged_census_view(spark: SparkSession, tables_dir: str, view: str = "stg_census") -> DataFrame:
     """Stage the census lines and publish them as a view."""
     return publish_view(census.stage_census(_lines(spark, tables_dir)), view)
@@ -243,6 +262,12 @@ WHERE g IS NOT NULL AND o IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+PERIOD_COVERAGE_SQL = _CURRENT + f"""
+SELECT data_period, upper({_strip_sql('coub')}) AS origin, count(DISTINCT file_id) AS files,
+       count(*) AS lines, count(*) FILTER (WHERE {_is_num_sql('number')}) AS valid_lines
+FROM cur GROUP BY 1, 2
+"""
+
 QUALITY_REPORT_SQL = f"""
 WITH latest AS (
   SELECT file_id FROM (

@@ -101,3 +101,9 @@ def test_quarantine_and_counted_lines_partition_current_lines(spark, sf):
     quarantined = c.count_quarantine(spark, sf).count()
     counted = spark.read.parquet(store_path(spark, "census_counted")).count()
     assert quarantined + counted == c.current_lines(spark, sf).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_period_coverage(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_same_rows(c.period_coverage(spark, folder), c.PERIOD_COVERAGE_SQL, folder)
