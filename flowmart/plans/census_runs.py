@@ -71,7 +71,7 @@ def sex_ratio_by_period(spark: SparkSession, tables_dir: str, origin: str = "BRA
 
 
 def quality_report(spark: SparkSession, tables_dir: str, name: str = "census_quality") -> DataFrame:
-    """Count census lines failing each check per period, over all deliveries, and store the report."""
+    """Count census lines failing each check per period (all deliveries); store the report."""
     report = quality.census_quality_report(_lines(spark, tables_dir), _files(spark, tables_dir),
                                            census.CENSUS_COLUMNS)
     write_table(report, name)

@@ -48,8 +48,8 @@ def census_stream_ingest(spark: SparkSession, landing: str, sink: str, checkpoin
                                  prepare=lambda b: b.select(*keep),
                                  files_per_trigger=files_per_trigger,
                                  available_now=available_now)
-    schema = ", ".join(f"{c} {'bigint' if c == 'file_id' else 'timestamp' if c == 'delivered_at' else 'string'}"
-                       for c in keep)
+    types = {"file_id": "bigint", "delivered_at": "timestamp"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in keep)
     return d.read_partitioned(spark, sink, schema).select(*STREAM_COLUMNS)
 
 
