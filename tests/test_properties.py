@@ -101,3 +101,11 @@ def test_unpivot_is_narrow(spark):
                                    ["workbook", "sheet_row"])
     assert "Exchange" not in _plan(long)
     assert long.count() == 8
+
+
+def test_line_fingerprint_separates_null_empty_and_swaps(spark):
+    from flowmart.operators.quality import line_fingerprint
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None), ("ab", "c"), ("a", "bc")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    prints = [tuple(r) for r in df.select(*line_fingerprint(["x", "y"])).collect()]
+    assert len(set(prints)) == 6 and prints[0] == prints[4]
