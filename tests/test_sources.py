@@ -173,3 +173,12 @@ def test_workbook_ignores_later_columns_and_missing_sheet(spark):
     df = workbooks.read_workbooks(spark, root, ["a", "b"], sheet="Data", header_row=0)
     assert df.columns == ["workbook", "sheet_name", "sheet_row", "a", "b"]
     assert workbooks.read_workbooks(spark, root, ["a"], sheet="Table 9").count() == 0
+
+
+def test_tree_excludes_named_files(spark):
+    root = _tmp()
+    _write(f"{root}/2000/a.csv", 'coub\n"BRA"\n')
+    _write(f"{root}/2000/scratch.csv", 'coub,extra\n"XXX","1"\n')
+    rows = csv_tree.read_period_csvs(spark, root, exclude=("scratch.csv",)).collect()
+    assert [(r.coub, r.source_file) for r in rows] == [("BRA", "a.csv")]
+    assert "extra" not in rows[0].asDict()
