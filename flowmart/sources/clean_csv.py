@@ -84,9 +84,9 @@ def read_clean_csv(spark: SparkSession, path: str, empty_as: str | None = "",
     ])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A CSV with a header, every column as text; empty cells are NULL."""
-    return spark.read.option("header", "true").option("escape", '"').csv(path)
+    return spark.read.option("header", "true").option("escape", '"').option("sep", sep).csv(path)
 
 
 def infer_types(df: DataFrame) -> DataFrame:
@@ -122,6 +122,6 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a CSV with a header, each column typed by `infer_types`."""
-    return infer_types(read_csv_text(spark, path))
+def read_typed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Load a CSV with a header (cells split on `sep`), each column typed by `infer_types`."""
+    return infer_types(read_csv_text(spark, path, sep))

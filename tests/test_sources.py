@@ -182,3 +182,9 @@ def test_tree_excludes_named_files(spark):
     rows = csv_tree.read_period_csvs(spark, root, exclude=("scratch.csv",)).collect()
     assert [(r.coub, r.source_file) for r in rows] == [("BRA", "a.csv")]
     assert "extra" not in rows[0].asDict()
+
+
+def test_typed_csv_with_other_delimiter(spark):
+    path = _write(f"{_tmp()}/t.csv", "a;b\n1;x\n2;y\n")
+    df = clean_csv.read_typed_csv(spark, path, sep=";")
+    assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
