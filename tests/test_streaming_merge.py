@@ -42,3 +42,20 @@ def test_merge_rules(spark):
     d.merge_latest(newer, sink, log)               # re-delivery replaces; repeats kept
     assert _sink(spark, sink) == [(8, "2005 06", "a.csv", "BRA"), (9, "2000", "a.csv", "GIB"),
                                   (9, "2000", "a.csv", "GIB")]
+
+
+def test_origin_totals_retract_and_keep_null_origin(spark):
+    work = tempfile.mkdtemp(prefix="flowmart-totals-")
+    sink, log = os.path.join(work, "partials"), os.path.join(work, "partials__deliveries")
+    schema = SCHEMA + ", number string"
+    first = spark.createDataFrame([
+        (1, T1, "2000", "a.csv", " bra", "5"), (1, T1, "2000", "a.csv", "BRA", "x"),
+        (1, T1, "2000", "a.csv", None, "2"), (2, T1, "2000", "b.csv", "BRA", "1e3"),
+        (2, T1, "2000", "b.csv", None, "NA"),
+    ], schema)
+    d.merge_latest(d.per_delivery_origin_partials(first), sink, log)
+    again = spark.createDataFrame([(3, T2, "2000", "a.csv", "BRA", "7")], schema)
+    d.merge_latest(d.per_delivery_origin_partials(again), sink, log)
+    got = {(r.data_period, r.origin): (r.total, r.lines, r.valid_lines)
+           for r in d.origin_totals(spark, sink).collect()}
+    assert got == {("2000", "BRA"): (1007.0, 2, 2), ("2000", None): (None, 1, 0)}
