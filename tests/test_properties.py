@@ -109,3 +109,17 @@ def test_line_fingerprint_separates_null_empty_and_swaps(spark):
     df = spark.createDataFrame(rows, "x string, y string")
     prints = [tuple(r) for r in df.select(*line_fingerprint(["x", "y"])).collect()]
     assert len(set(prints)) == 6 and prints[0] == prints[4]
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf):
+    plan = _plan(stock_runs.origin_or_code_rows(spark, sf))
+    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2024)" in plan
+    top = _plan(stock_runs.origin_top_destinations_in_year(spark, sf))
+    read = re.search(r"FileScan parquet \[([^\]]*)\]", top).group(1)
+    assert "coverage" not in read and "sheet_name" not in read and "year" in read
+    assert "TakeOrderedAndProject" in top
+
+
+def test_census_lines_join_deliveries_without_shuffling_lines(spark, sf):
+    plan = _plan(census_runs.origin_totals_by_period(spark, sf))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
