@@ -11,6 +11,7 @@ have the name of a result column are replaced.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,7 +146,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of `docs` whose text keeps to all rules, with their own columns."""
-    return unpacked(measured(docs, text).where(passes(rules)))
+    # Spark would move the filter below the projections and work out the measures again for each
+    # mention in it. It doesn't move filters past observed metrics.
+    table = measured(docs, text).observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
+    return unpacked(table.where(passes(rules)))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
