@@ -198,7 +198,9 @@ def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
                   words=F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     words = rows.select("key", "held_out", F.explode("words").alias("word"))
     table = stored(words.groupBy("word").agg(F.sum((~F.col("held_out")).cast("long")).alias("count"))
-                   .withColumn("hash", F.xxhash64("word")))
+                   .withColumn("hash", F.xxhash64("word"))
+                   # Words take much work for their size, so they are spread by number, not by bytes.
+                   .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash"))
     texts = rows.where("not held_out").count()
     seen = table.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     n, kinds = seen[0] + texts, seen[1] + (texts > 0)
