@@ -111,7 +111,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("lines", lambda s: s.rlike(r"^\s*[-*•]"))).alias("bullets"),
         F.size(F.filter("lines", lambda s: s.rlike(r"(\.\.\.|…)\s*$"))).alias("ellipses")))
-    return counted.select(
+    table = counted.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share("word_chars", "n_words").alias("mean_word_length"),
         _share("n_symbols", "n_words").alias("symbol_ratio"),
@@ -120,6 +120,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         _share("n_dup_lines", "n_lines").alias("duplicate_line_ratio"),
         _share("bullets", "n_lines").alias("bullet_line_ratio"),
         _share("ellipses", "n_lines").alias("ellipsis_line_ratio"))
+    # Spark would move a filter on the measures below the projections and work them out again for
+    # each mention in it. It doesn't move filters past observed metrics.
+    return table.observe(f"measured-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -146,10 +149,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of `docs` whose text keeps to all rules, with their own columns."""
-    # Spark would move the filter below the projections and work out the measures again for each
-    # mention in it. It doesn't move filters past observed metrics.
-    table = measured(docs, text).observe(f"judged-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
-    return unpacked(table.where(passes(rules)))
+    return unpacked(measured(docs, text).where(passes(rules)))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
