@@ -22,11 +22,12 @@ def distinct_tuples_by_period(lines: DataFrame, columns: tuple[str, ...] = TUPLE
                               rsd: float = 0.01) -> DataFrame:
     """Estimated distinct dimension tuples per period (NULL equal to NULL) and exact line count.
 
-    The tuple is hashed as one struct, so NULL fields take part in the value
-    instead of dropping the line.
+    The hash skips NULL fields, so each value is marked, and NULL has a mark of its own: the
+    tuples (NULL, x) and (x, NULL) are different.
     """
+    marked = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in columns]
     return lines.groupBy("data_period").agg(
-        F.approx_count_distinct(F.struct(*[F.col(c) for c in columns]), rsd)
+        F.approx_count_distinct(F.struct(*marked), rsd)
         .cast("long").alias("distinct_tuples"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )

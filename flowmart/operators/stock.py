@@ -135,8 +135,9 @@ def resolve_summary_columns(columns: list[str]) -> dict[str, str | None]:
         if resolved[out] is not None:
             continue
         for cand in candidates:
-            hit = next((orig for norm, orig in normalized.items()
-                        if cand in norm and orig not in used), None)
+            # "female" holds the letters of "male".
+            hit = next((orig for norm, orig in normalized.items() if orig not in used and
+                        cand in (norm.replace("female", "") if out == "male" else norm)), None)
             if hit is not None:
                 resolved[out] = hit
                 used.add(hit)

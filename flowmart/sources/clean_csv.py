@@ -104,7 +104,8 @@ def infer_types(df: DataFrame) -> DataFrame:
     for c in df.columns:
         v = nonempty(c)
         whole = v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull()
-        number = v.try_cast("double").isNotNull()
+        # The cast takes "12d" and "5f" for numbers too.
+        number = v.try_cast("double").isNotNull() & ~v.rlike(r"[0-9.][dDfF]\s*$")
         checks.append(F.bool_and(v.isNull() | whole).alias(f"{c}__l"))
         checks.append(F.bool_and(v.isNull() | number).alias(f"{c}__d"))
         checks.append(F.count(v).alias(f"{c}__n"))
