@@ -1,28 +1,35 @@
 """Language model scoring over all segmentations of a text into subwords.
 
-The pieces are those of an existing tokenizer's vocabulary, and the most frequent training words as
-wholes. Each piece has a form that ends a word and one that doesn't. A word can be put together from pieces in many ways; its probability is the sum
-over all of them, worked out from left to right in log space:
+The pieces are those of an existing tokenizer's vocabulary. Each has a form that ends a word and one
+that doesn't. A word can be put together from pieces in many ways; its probability is the sum over
+all of them, worked out from left to right in log space:
 
     forward(j) = log sum of exp(forward(i) + log p(word[i:j])) over the pieces between i and j
 
 Pieces that begin a word and pieces inside one have probabilities of their own, each adding up to
-one, so the words' probabilities do too. A text's probability is the product of those of its words
-and of the end of the text, which stands where a word could begin.
+one, so the words' probabilities do too. Single bytes are pieces, so no word is impossible.
 
-The vocabulary's own order, in which the n-th piece has weight 1/n, and the counts of the frequent
-words give the first probabilities. They are then fitted to the table of all distinct training words and their counts, by expectation
-maximisation: each word's count is spread over its segmentations by their probability and summed
-up by piece. Single bytes are pieces, so no word is impossible.
+Every word of the training texts is one more piece, which spells it whole. Its probability is its
+count less a discount, over all counts; the discounts are what the spelled segmentations share. So the
+table of words grows with the corpus, and stays distributed.
 
-The same table gives the baseline, a smoothed unigram model of whole words.
+Pieces and words have probabilities of their own in each of the languages that the training texts are
+marked with. A text's probability in a language is the product of those of its words and of its end,
+which stands where a word could begin; its score is that of all languages together, weighted by their
+shares of the training texts. No mark is needed on the text that is scored.
+
+The vocabulary's own order, in which the n-th piece has weight 1/n, gives the pieces' first
+probabilities. They are then fitted to the distinct training words of the language by expectation
+maximisation: each word is spread over its segmentations by their probability and summed up by piece.
+
+The table of words also gives the baseline, a smoothed unigram model of whole words.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case. Words are told apart
 by a 64-bit hash where texts are joined to their scores.
 
 Defined results: a null text is an empty one and consists of its end. Repeated rows are scored and
-learned from like any others. Rows with a null id are scored, but not learned from. An empty table
-gives an empty result.
+learned from like any others. Rows with a null id are scored, but not learned from. A null language
+is one of the remaining languages, which share one distribution. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,11 +47,14 @@ from flowmart.llm.components import stored
 from flowmart.llm.rows import packed, unpacked
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
-ROUNDS = 2
-# Words that are pieces of their own. Every executor holds a table of them; other words are joined by
-# a shuffle.
+ROUNDS = 3
+# Languages with a distribution of their own, the most frequent ones first; all others share one.
+LANGUAGES = 8
+# Every executor holds a table of the scores of so many words, the most frequent ones, so that these
+# needn't be shuffled. All other words are looked up by a shuffle.
 FREQUENT_WORDS = 50_000
 BYTES_IN_PORTION = 1 << 17
+BYTES_AT_ONCE = 4 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LN_10 = float(np.log(10.0))
 
@@ -57,17 +67,12 @@ def vocabulary(file: str) -> list[bytes]:
     return list(dict.fromkeys([p for p in pieces if p and not spaces & set(p)] + [bytes([b]) for b in range(256)]))
 
 
-def first_scores(pieces: list[bytes], frequent: dict[bytes, int]) -> tuple[list[tuple[bytes, bool]], np.ndarray]:
-    """Pieces, each as one that ends a word and as one that doesn't, with first log probabilities:
-    half by the vocabulary's order, half by the counts of the frequent words, taken whole."""
+def first_scores(pieces: list[bytes], languages: int) -> tuple[list[tuple[bytes, bool]], np.ndarray]:
+    """Pieces, each as one that ends a word and as one that doesn't, with first log probabilities by
+    the vocabulary's order, for the begin and the inside of words in each language."""
     both = [(p, end) for p in pieces for end in (False, True)]
-    known = set(both)
-    both += [(word, True) for word in frequent if (word, True) not in known]
     by_order = 1.0 / np.arange(1, len(both) + 1)
-    by_order /= by_order.sum()
-    by_count = np.array([frequent.get(p, 0) if end else 0 for p, end in both], float)
-    begin = by_order + by_count / max(1.0, by_count.sum())
-    return both, np.log(np.array([begin / begin.sum(), by_order]))
+    return both, np.tile(np.log(by_order / by_order.sum())[None, :, None], (2, 1, languages))
 
 
 class Lattice:
@@ -105,27 +110,26 @@ class Lattice:
         return found
 
     def forward(self, words: np.ndarray, arcs: list, scores: np.ndarray) -> np.ndarray:
-        """Log probabilities of all beginnings of the words; the last column is of whole words.
-        `scores` has the pieces' log probabilities at the begin of a word and inside."""
-        total = np.full((len(words), words.shape[1] + 1), -np.inf)
+        """Log probabilities of all beginnings of the words, by word, end and language; the last end is
+        that of the whole word. `scores` has the pieces' log probabilities by place (begin of a word or
+        inside), piece and language."""
+        total = np.full((len(words), words.shape[1] + 1, scores.shape[2]), -np.inf)
         total[:, 0] = 0.0
         for i, j, rows, piece in arcs:
             total[rows, j] = np.logaddexp(total[rows, j], total[rows, i] + scores[int(i > 0)][piece])
         return total
 
-    def expected(self, words: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """How often the pieces are expected at the begin of words and inside."""
+    def expect(self, words: np.ndarray, scores: np.ndarray, total: np.ndarray) -> None:
+        """Adds to `total` how often the pieces are expected at the begin of words and inside. Both
+        arrays are of one language."""
         arcs = self.arcs(words)
-        ahead = self.forward(words, arcs, scores)
+        ahead = self.forward(words, arcs, scores)[:, :, 0]
         back = np.full(ahead.shape, -np.inf)
         back[:, -1] = 0.0
-        result = np.zeros((2, self.size))
         for i, j, rows, piece in reversed(arcs):
-            rest = scores[int(i > 0)][piece] + back[rows, j]
+            rest = scores[int(i > 0), piece, 0] + back[rows, j]
             back[rows, i] = np.logaddexp(back[rows, i], rest)
-            share = np.exp(ahead[rows, i] + rest - ahead[rows, -1]) * counts[rows]
-            result[int(i > 0)] += np.bincount(piece, share, self.size)
-        return result
+            np.add.at(total[int(i > 0)], piece, np.exp(ahead[rows, i] + rest - ahead[rows, -1]))
 
 
 def same_lengths(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,102 +147,155 @@ def same_lengths(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield part, data[offsets[part][:, None] + np.arange(length)].astype(np.uint64)
 
 
-def fit(table: DataFrame, lattice: Lattice, scores: np.ndarray, texts: int,
-        rounds: int = ROUNDS) -> tuple[np.ndarray, float]:
-    """Log probabilities of the pieces, at the begin of words and inside, and of the end of a text.
-    `table` has training words and counts, `scores` the first guess."""
+def larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of more bytes, which hold more words of equal length."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def fit(table: DataFrame, lattice: Lattice, scores: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Log probabilities of the pieces, from a first guess. `table` has the training words and their
+    `counts` in each language; a word counts once in each language that has it."""
     context = table.sparkSession.sparkContext
-    end = (texts + 0.5) / (texts + 1)
     for _ in range(rounds):
         sent = context.broadcast((lattice, scores))
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             lattice, scores = sent.value
-            total = np.zeros((2, lattice.size))
-            for batch in batches:
-                counts = batch.column("count").to_numpy().astype(float)
-                for places, words in same_lengths(batch.column("word")):
-                    total += lattice.expected(words, counts[places], scores)
-            at = np.flatnonzero(total.reshape(-1))
+            total = np.zeros((scores.shape[2], *scores.shape[:2]))
+            for batch in larger(batches):
+                for language, counts in enumerate(by_language(batch.column("counts"), scores.shape[2])):
+                    words = batch.column("word").filter(pa.array(counts > 0))
+                    for _, same in same_lengths(words):
+                        lattice.expect(same, scores[:, :, language:language + 1], total[language])
+            total = np.moveaxis(total, 0, 2)
+            at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.reshape(-1)[at])], ["piece", "n"])
 
-        # One number for each piece comes back, whatever the size of the corpus.
-        found = table.select("word", "count").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(
+        # One number for each piece and language comes back, whatever the size of the corpus.
+        found = table.select("word", "counts").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(
             F.sum("n").alias("n")).toPandas()
-        counts = np.full(2 * lattice.size, 0.01)
+        counts = np.full(scores.size, 0.001)
         counts[found["piece"].to_numpy(int)] += found["n"].to_numpy(float)
-        counts = counts.reshape(2, -1)
-        end = (texts + 0.5) / (texts + counts[0].sum() + 1)
+        counts = counts.reshape(scores.shape)
         scores = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return scores + np.log1p(-end) * np.array([[1.0], [0.0]]), float(np.log(end))
+    return scores
+
 
+def by_language(counts: pa.Array, languages: int) -> np.ndarray:
+    """A column of arrays with one number for each language, as one row for each language."""
+    return counts.flatten().to_numpy(zero_copy_only=False).reshape(-1, languages).T
 
-def _scored(table: DataFrame, lattice: Lattice, scores: np.ndarray) -> DataFrame:
-    """`table` with each word's log10 probability."""
+
+def _scored(table: DataFrame, lattice: Lattice, scores: np.ndarray, words: np.ndarray,
+            left: np.ndarray, discount: np.ndarray) -> DataFrame:
+    """`table` with each word's log10 probability in each language, in columns p0, p1 and so on. The
+    languages have `words` training words. `discount` is what each different word leaves to spelled
+    words, `left` the sum of that."""
     sent = table.sparkSession.sparkContext.broadcast((lattice, scores))
+    spelled = np.log((left + 1) / (words + 1))
+    names = [f"p{k}" for k in range(len(words))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, scores = sent.value
-        for batch in batches:
-            found = np.zeros(batch.num_rows)
-            for places, words in same_lengths(batch.column("word")):
-                found[places] = lattice.forward(words, lattice.arcs(words), scores)[:, -1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("count"), pa.array(found / LN_10)], ["hash", "count", "log10"])
-
-    return table.select("word", "hash", "count").mapInArrow(score, "hash long, count long, log10 double")
-
-
-def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with scores by a model of those whose crc32(id) mod 5 isn't 1 (see `document_scores`)."""
+        for batch in larger(batches):
+            found = np.zeros((batch.num_rows, len(words)))
+            for places, same in same_lengths(batch.column("word")):
+                found[places] = lattice.forward(same, lattice.arcs(same), scores)[:, -1]
+            counts = by_language(batch.column("counts"), len(words)).T
+            with np.errstate(divide="ignore"):
+                whole = np.log(np.maximum(counts - discount, 0) / (words + 1))
+            found = np.logaddexp(whole, found + spelled) / LN_10
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), *map(pa.array, found.T.copy())],
+                                             ["hash", "count", *names])
+
+    return table.select("word", "hash", "count", "counts").mapInArrow(
+        score, ", ".join(["hash long", "count long", *[f"{name} double" for name in names]]))
+
+
+def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text",
+                language: str | None = None) -> DataFrame:
+    """`docs` with scores by a model of those whose crc32(id) mod 5 isn't 1 (see `document_scores`).
+    `language` names the column that marks the language of the training texts, if there is one."""
     lower = F.translate(F.coalesce(docs[f"`{text}`"].cast("string"), F.lit("")),
                         "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     held_out = F.coalesce(F.crc32(docs[f"`{id}`"].cast("string")) % 5 == 1, F.lit(True))
+    mark = docs[f"`{language}`"].cast("string") if language else F.lit(None).cast("string")
+    marks = docs.where(~held_out).groupBy(mark.alias("mark")).count()
+    frequent = marks.where("mark is not null").orderBy(F.desc("count"), "mark").limit(LANGUAGES).collect()
+    texts = marks.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    texts_in = [r["count"] for r in frequent]
+    if not frequent or sum(texts_in) < texts:
+        texts_in.append(texts - sum(texts_in))
+    place = F.lit(len(texts_in) - 1)
+    for k, r in enumerate(frequent):
+        place = F.when(mark == r["mark"], k).otherwise(place)
+
     rows = packed(docs, held_out=held_out, key=F.xxhash64(*[docs[f"`{c}`"].cast("string") for c in docs.columns]),
+                  language=F.when(~held_out, place),
                   words=F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    words = rows.select("key", "held_out", F.explode("words").alias("word"))
-    table = stored(words.groupBy("word").agg(F.sum((~F.col("held_out")).cast("long")).alias("count"))
+    words = rows.select("key", "language", F.explode("words").alias("word"))
+    counts = [F.count_if(F.col("language") == k) for k in range(len(texts_in))]
+    table = stored(words.groupBy("word").agg(F.array(*counts).alias("counts"))
+                   .withColumn("count", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))
                    .withColumn("hash", F.xxhash64("word"))
                    # Words take much work for their size, so they are spread by number, not by bytes.
                    .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash"))
-    texts = rows.where("not held_out").count()
-    seen = table.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    n, kinds = seen[0] + texts, seen[1] + (texts > 0)
     learned = table.where("count > 0")
-    frequent = {r["word"].encode(): r["count"] for r in learned.orderBy(F.desc("count"), "word").limit(
-        FREQUENT_WORDS).select("word", "count").collect()}
-    pieces, guess = first_scores(vocabulary(tokenizer), frequent)
+    measures = [F.coalesce(f(F.col("counts")[k]), F.lit(0)) for f in (
+        F.sum, lambda c: F.count_if(c > 0), lambda c: F.count_if(c == 1), lambda c: F.count_if(c == 2))
+        for k in range(len(texts_in))]
+    seen = learned.agg(F.count("*"), *measures).first()
+    words_in, kinds_in, once, twice = np.array(seen[1:], float).reshape(4, -1)
+    n, kinds = int(words_in.sum()) + texts, seen[0] + (texts > 0)
+    # Ney's estimate of the discount, from how many words were seen once and twice.
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    pieces, guess = first_scores(vocabulary(tokenizer), len(texts_in))
     lattice = Lattice(pieces)
-    scores, end = fit(learned, lattice, guess, texts)
-    known = stored(_scored(table, lattice, scores))
+    known = stored(_scored(table, lattice, fit(learned, lattice, guess), words_in,
+                           discount * kinds_in, discount))
 
     def base(count):
         return F.log10((count + 0.5) / F.lit(n + 0.5 * (kinds + 1)))
 
+    scores = [f"p{k}" for k in range(len(texts_in))]
+    names = ["n", "known", "base", *scores]
     values = [F.count("*").alias("n"), F.count_if(F.col("count") > 0).alias("known"),
-              F.sum(base(F.col("count"))).alias("base"), F.sum("log10").alias("log10")]
+              F.sum(base(F.col("count"))).alias("base"), *[F.sum(p).alias(p) for p in scores]]
     hashes = words.select("key", F.xxhash64("word").alias("hash"))
     frequent = known.orderBy(F.desc("count"), "hash").limit(FREQUENT_WORDS)
     looked_up = hashes.join(F.broadcast(frequent), "hash", "left")
-    common = looked_up.where("log10 is not null").groupBy("key").agg(*values)
-    rare = looked_up.where("log10 is null").select("key", "hash").join(known, "hash").groupBy("key").agg(*values)
-    sums = common.unionAll(rare).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "log10")])
+    common = looked_up.where("p0 is not null").groupBy("key").agg(*values)
+    rare = looked_up.where("p0 is null").select("key", "hash").join(known, "hash").groupBy("key").agg(*values)
+    sums = common.unionAll(rare).groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
     # Rows that are equal in all columns share a key, and so the sums of all of them.
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    zero = F.lit(0)
-    each = [(F.coalesce(F.col(c), zero) / F.col("copies")).alias(c) for c in ("n", "known", "base", "log10")]
-    sums = copies.join(sums, "key", "left").select("key", *each)
-    result = rows.drop("words").join(sums, "key").select(
+    sums = copies.join(sums, "key", "left").select(
+        "key", *[(F.coalesce(F.col(c), F.lit(0)) / F.col("copies")).alias(c) for c in names])
+
+    # A text ends where a word could begin, so each word's probability has the factor of no end before it.
+    share = np.array([(t + 0.5) / (texts + 0.5 * len(texts_in)) for t in texts_in])
+    end = (np.array(texts_in) + 0.5) / (np.array(texts_in) + words_in + 1)
+    whole = [F.col(p) + F.col("n") * float(np.log10(1 - e)) + float(np.log10(s * e)) for p, s, e in zip(scores, share, end)]
+    best = F.array_max(F.array(*whole))
+    score = best + F.log10(sum((F.pow(F.lit(10.0), w - best) for w in whole), F.lit(0.0)))
+    result = rows.drop("words", "language").join(sums, "key").select(
         "row", "held_out", (F.col("n") + 1).cast("long").alias("n_tokens"),
         (F.col("known") + F.lit(int(texts > 0))).cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + base(F.lit(texts))).alias("base_score"),
-        (F.col("log10") + F.lit(end / LN_10)).alias("score"))
+        (F.col("base") + base(F.lit(texts))).alias("base_score"), score.alias("score"))
     return unpacked(result, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """log10 probabilities of all documents by the subword lattice (`score`) and by a smoothed
     unigram model of words (`base_score`). `held_out` documents weren't learned from."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return score_texts(docs, file).drop("text")
+    return score_texts(docs, file, language="lang").drop("text", "lang")

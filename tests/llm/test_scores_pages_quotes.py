@@ -32,7 +32,7 @@ def test_forward_sums_over_all_segmentations():
         if all(p in pieces for p in parts):
             total += math.exp(sum(scores[int(i > 0)][pieces.index(p)] for i, p in enumerate(parts)))
     (_, found), = lattice_score.same_lengths(pa.array([word], pa.binary()))
-    assert math.isclose(lattice.forward(found, lattice.arcs(found), scores)[0, -1], math.log(total))
+    assert math.isclose(lattice.forward(found, lattice.arcs(found), scores[:, :, None])[0, -1, 0], math.log(total))
 
 
 def test_baseline_and_finite_scores(spark, ranks):
@@ -51,6 +51,28 @@ def test_baseline_and_finite_scores(spark, ranks):
         assert math.isclose(row["base_score"], base, rel_tol=1e-9) and -math.inf < row["score"] < 0
 
 
+def test_held_out_texts_score_above_the_baseline(spark, sf):
+    """The model must predict texts that it hasn't seen better than whole words do."""
+    held_out = lattice_score.document_scores(spark, sf).where("held_out")
+    score, base = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > base
+
+
+def test_probabilities_of_texts_stay_below_one(spark, tmp_path):
+    """Texts of up to one word: their probabilities can't exceed those of all texts."""
+    docs = spark.createDataFrame([(i, t, m) for i, (t, m) in enumerate(
+        [("ab ab b", "x"), ("a ab", "y"), ("ba", None), ("ab", "x")] * 3)], "doc_id long, text string, lang string")
+    file = tmp_path / "pieces.tiktoken"
+    file.write_bytes(b"".join(base64.b64encode(p) + b" 0\n" for p in (b"a", b"b", b"ab")))
+    every = ["".join(w) for n in range(1, 8) for w in itertools.product("ab", repeat=n)]
+    # Held out, so that it is scored without being learned from.
+    outside = [i for i in range(100, 5000) if zlib.crc32(str(i).encode()) % 5 == 1][:len(every) + 1]
+    asked = spark.createDataFrame(list(zip(outside, ["", *every])), "doc_id long, text string")
+    found = lattice_score.score_texts(docs.unionByName(asked, allowMissingColumns=True), str(file), language="lang")
+    total = sum(10 ** r["score"] for r in found.where("doc_id >= 100").collect())
+    assert 0.1 < total <= 1.0
+
+
 def test_length_histogram_answers_every_limit(spark, ranks):
     docs = spark.createDataFrame(rows(), SCHEMA)
     sizes = [r[0] for r in token_lengths.encoded_lengths(docs, ranks).collect()]
