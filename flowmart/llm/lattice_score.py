@@ -45,6 +45,7 @@ from pyspark.sql import functions as F
 
 from flowmart.llm.components import stored
 from flowmart.llm.rows import packed, unpacked
+from flowmart.llm.words import BETWEEN_SPACES, hashed_words, owners, slices
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 ROUNDS = 3
@@ -213,13 +214,42 @@ def _scored(table: DataFrame, lattice: Lattice, scores: np.ndarray, words: np.nd
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(counts - discount, 0) / (words + 1))
             found = np.logaddexp(whole, found + spelled) / LN_10
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), *map(pa.array, found.T.copy())],
-                                             ["hash", "count", *names])
+            hashes, _ = hashed_words(batch.column("word"), BETWEEN_SPACES)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("count"),
+                                              *map(pa.array, found.T.copy())], ["hash", "count", *names])
 
-    return table.select("word", "hash", "count", "counts").mapInArrow(
+    return table.select("word", "count", "counts").mapInArrow(
         score, ", ".join(["hash long", "count long", *[f"{name} double" for name in names]]))
 
 
+def _summed(texts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """For each row of `texts` (key, text), the number of `frequent` words in it and the sums of their
+    values, and the hashes of all its other words (`rare`)."""
+    names = frequent.column_names[1:]
+    frequent = frequent.sort_by("hash")
+    sent = texts.sparkSession.sparkContext.broadcast(
+        (frequent["hash"].to_numpy(), [frequent[name].to_numpy() for name in names]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = sent.value
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                part = batch.slice(a, b - a)
+                words, bounds = hashed_words(part.column("text"), BETWEEN_SPACES)
+                words, text = words.view(np.int64), owners(bounds)
+                at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
+                hit = known[at] == words if len(known) else np.zeros(len(words), bool)
+                at, inside = at[hit], text[hit]
+                sums = [np.bincount(inside, v[at], b - a) for v in values]
+                rare = np.append(0, np.cumsum(np.bincount(text[~hit], minlength=b - a)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), pa.array(np.bincount(inside, minlength=b - a).astype(float)), *map(pa.array, sums),
+                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words[~hit]))],
+                    ["key", "n", *names, "rare"])
+
+    return texts.mapInArrow(add_up, ", ".join(["key long", "n double", *[f"{c} double" for c in names], "rare array<long>"]))
+
+
 def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text",
                 language: str | None = None) -> DataFrame:
     """`docs` with scores by a model of those whose crc32(id) mod 5 isn't 1 (see `document_scores`).
@@ -245,9 +275,8 @@ def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
     counts = [F.count_if(F.col("language") == k) for k in range(len(texts_in))]
     table = stored(words.groupBy("word").agg(F.array(*counts).alias("counts"))
                    .withColumn("count", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))
-                   .withColumn("hash", F.xxhash64("word"))
                    # Words take much work for their size, so they are spread by number, not by bytes.
-                   .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash"))
+                   .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word"))
     learned = table.where("count > 0")
     measures = [F.coalesce(f(F.col("counts")[k]), F.lit(0)) for f in (
         F.sum, lambda c: F.count_if(c > 0), lambda c: F.count_if(c == 1), lambda c: F.count_if(c == 2))
@@ -267,18 +296,16 @@ def score_texts(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
 
     scores = [f"p{k}" for k in range(len(texts_in))]
     names = ["n", "known", "base", *scores]
-    values = [F.count("*").alias("n"), F.count_if(F.col("count") > 0).alias("known"),
-              F.sum(base(F.col("count"))).alias("base"), *[F.sum(p).alias(p) for p in scores]]
-    hashes = words.select("key", F.xxhash64("word").alias("hash"))
-    frequent = known.orderBy(F.desc("count"), "hash").limit(FREQUENT_WORDS)
-    looked_up = hashes.join(F.broadcast(frequent), "hash", "left")
-    common = looked_up.where("p0 is not null").groupBy("key").agg(*values)
-    rare = looked_up.where("p0 is null").select("key", "hash").join(known, "hash").groupBy("key").agg(*values)
-    sums = common.unionAll(rare).groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
+    known = known.select("hash", "count", (F.col("count") > 0).cast("double").alias("known"),
+                         base(F.col("count")).alias("base"), *scores)
+    frequent = known.orderBy(F.desc("count"), "hash").limit(FREQUENT_WORDS).drop("count").toArrow()
+    summed = stored(_summed(rows.select("key", F.col("row").getField(text).cast("string").alias("text")), frequent))
+    rare = summed.select("key", F.explode("rare").alias("hash")).join(known, "hash").groupBy("key").agg(
+        F.lit(0).alias("copies"), F.count("*").cast("double").alias("n"), *[F.sum(c).alias(c) for c in names[1:]])
     # Rows that are equal in all columns share a key, and so the sums of all of them.
-    copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    sums = copies.join(sums, "key", "left").select(
-        "key", *[(F.coalesce(F.col(c), F.lit(0)) / F.col("copies")).alias(c) for c in names])
+    sums = summed.select("key", F.lit(1).alias("copies"), *names).unionAll(rare).groupBy("key").agg(
+        F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in names]).select(
+        "key", *[(F.col(c) / F.col("copies")).alias(c) for c in names])
 
     # A text ends where a word could begin, so each word's probability has the factor of no end before it.
     share = np.array([(t + 0.5) / (texts + 0.5 * len(texts_in)) for t in texts_in])
