@@ -24,7 +24,7 @@ from flowmart.models import forest
 from flowmart.operators import census, ranking, stock
 from flowmart.plans import ingest_jobs, marts_build
 from flowmart.session import build_session, store_path
-from flowmart.sources.tables import read_table, write_table
+from flowmart.sources.tables import read_table, replaced_table, write_table
 
 
 def transform(spark: SparkSession) -> DataFrame:
@@ -36,8 +36,7 @@ def transform(spark: SparkSession) -> DataFrame:
 
 def year_summary(spark: SparkSession, name: str = "year_summary") -> DataFrame:
     """Sum the stored census table's counts by every other column and store it."""
-    write_table(census.sum_by_all(read_table(spark, ingest_jobs.CENSUS_TABLE)), name)
-    return read_table(spark, name)
+    return replaced_table(census.sum_by_all(read_table(spark, ingest_jobs.CENSUS_TABLE)), name)
 
 
 def outflow(spark: SparkSession, name: str, code: str, limit: int, year: int | None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import is_decimal
 from flowmart.operators import census, deliveries, quality, series, sketches
-from flowmart.sources.tables import publish_view, read_source, read_table, write_table
+from flowmart.sources.tables import publish_view, read_source, read_table, replaced_table, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +74,7 @@ def quality_report(spark: SparkSession, tables_dir: str, name: str = "census_qua
     """Count census lines failing each check per period (all deliveries); store the report."""
     report = quality.census_quality_report(_lines(spark, tables_dir), _files(spark, tables_dir),
                                            census.CENSUS_COLUMNS)
-    write_table(report, name)
-    return read_table(spark, name)
+    return replaced_table(report, name)
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +90,7 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def education_features(spark: SparkSession, tables_dir: str, origin: str = "BRA",
                        name: str = "education_features") -> DataFrame:
     """Build and store the education feature table from current census lines."""
-    write_table(census.education_features(current_lines(spark, tables_dir), origin), name)
-    return read_table(spark, name)
+    return replaced_table(census.education_features(current_lines(spark, tables_dir), origin), name)
 
 
 def education_features_every_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +124,7 @@ def staged_census_view(spark: SparkSession, tables_dir: str, view: str = "stg_ce
 def origin_features_table(spark: SparkSession, tables_dir: str,
                           name: str = "census_features") -> DataFrame:
     """Store the census lines of one origin matched loosely by code, raw names kept."""
-    write_table(census.census_features(_lines(spark, tables_dir)), name)
-    return read_table(spark, name)
+    return replaced_table(census.census_features(_lines(spark, tables_dir)), name)
 
 
 def sums_by_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +145,7 @@ def year_summary(spark: SparkSession, tables_dir: str, name: str = "year_summary
     bad = lines.where(~census.summable())
     write_table(bad.select("file_id", "data_period", "source_file", "number"), quarantine_name)
     keys = [c for c in census.CENSUS_COLUMNS if c != "number"] + ["data_period", "source_file"]
-    write_table(census.sum_by_all(lines.select(*keys, "number")), name)
-    return read_table(spark, name)
+    return replaced_table(census.sum_by_all(lines.select(*keys, "number")), name)
 
 
 def distinct_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from flowmart.operators.census import CENSUS_COLUMNS
 from flowmart.operators.stock import STOCK_COLUMNS, canonical_summary
 from flowmart.session import store_path
 from flowmart.sources import archives, clean_csv, csv_tree, workbooks
-from flowmart.sources.tables import read_table, remove_table, write_table
+from flowmart.sources.tables import drop_table, replaced_table
 
 CENSUS_TABLE = "census"
 STOCK_TABLE = "stock"
@@ -43,8 +43,7 @@ def census_from_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> Dat
 
 def census_ingest(spark: SparkSession, root: str, name: str = CENSUS_TABLE) -> DataFrame:
     """Load the census file tree into the census table, replacing it; fails if no file."""
-    write_table(census_from_tree(spark, root), name)
-    return read_table(spark, name)
+    return replaced_table(census_from_tree(spark, root), name)
 
 
 def stock_from_workbooks(spark: SparkSession, paths: str | list[str],
@@ -58,15 +57,13 @@ def stock_from_workbooks(spark: SparkSession, paths: str | list[str],
 def stock_workbook_load(spark: SparkSession, paths: str | list[str],
                         name: str = STOCK_TABLE) -> DataFrame:
     """Load stock workbooks into the stock table, replacing it."""
-    write_table(stock_from_workbooks(spark, paths).select(*STOCK_COLUMNS), name)
-    return read_table(spark, name)
+    return replaced_table(stock_from_workbooks(spark, paths).select(*STOCK_COLUMNS), name)
 
 
 def stock_csv_load(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataFrame:
     """Load a long stock CSV (junk before the header) with inferred types; no unpivot."""
     text = clean_csv.read_clean_csv(spark, path, empty_as=None)
-    write_table(clean_csv.infer_types(text), name)
-    return read_table(spark, name)
+    return replaced_table(clean_csv.infer_types(text), name)
 
 
 def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataFrame:
@@ -79,24 +76,28 @@ def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataF
     if suffix == "zip":
         text = archives.read_zipped_csvs(spark, path, STOCK_COLUMNS).drop("archive")
         text = text.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in STOCK_COLUMNS])
-        write_table(clean_csv.infer_types(text), name)
-        return read_table(spark, name)
+        return replaced_table(clean_csv.infer_types(text), name)
     if suffix == "xls":
         raise ValueError(f"legacy .xls workbooks are not supported, save {path} as .xlsx")
     raise ValueError(f"no stock reader for {path}")
 
 
+def _ingested(spark: SparkSession, census_root: str,
+              stock_paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Drop the previous tables, load census, then stock; both as this run wrote them."""
+    for table in (CENSUS_TABLE, STOCK_TABLE, SUMMARY_TABLE):
+        drop_table(spark, store_path(spark, table))
+    return census_ingest(spark, census_root), stock_workbook_load(spark, stock_paths)
+
+
 def ingest(spark: SparkSession, census_root: str, stock_paths: str | list[str]) -> DataFrame:
-    """The ingest run: remove the previous tables, load census, then stock.
+    """The ingest run: drop the previous tables, load census, then stock.
 
     The old tables are gone before loading starts, even if loading then
     fails; a failed load leaves nothing under the final table name. Returns
     one row per table written with its row count.
     """
-    for table in (CENSUS_TABLE, STOCK_TABLE, SUMMARY_TABLE):
-        remove_table(spark, store_path(spark, table))
-    census = census_ingest(spark, census_root)
-    stock = stock_workbook_load(spark, stock_paths)
+    census, stock = _ingested(spark, census_root, stock_paths)
     counts = [(CENSUS_TABLE, census.count()), (STOCK_TABLE, stock.count())]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
@@ -104,7 +105,5 @@ def ingest(spark: SparkSession, census_root: str, stock_paths: str | list[str])
 def all_mode(spark: SparkSession, census_root: str, stock_paths: str | list[str],
              limit: int = 20) -> DataFrame:
     """The default run: ingest, store the canonical summary, report the largest flows."""
-    ingest(spark, census_root, stock_paths).collect()
-    summary = canonical_summary(read_table(spark, STOCK_TABLE))
-    write_table(summary, SUMMARY_TABLE)
-    return ranking.top_flows(read_table(spark, SUMMARY_TABLE), limit)
+    _, stock = _ingested(spark, census_root, stock_paths)
+    return ranking.top_flows(replaced_table(canonical_summary(stock), SUMMARY_TABLE), limit)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.text import strip_ws
 from flowmart.operators import marts, quality, ranking, series, stock
-from flowmart.sources.tables import publish_view, read_source, read_table, write_table
+from flowmart.sources.tables import publish_view, read_source, replaced_table, write_table
 
 
 def _stock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def store_and_replace(spark: SparkSession, tables_dir: str, name: str = "stock_c
     """
     src = _stock(spark, tables_dir)
     write_table(src, name)
-    write_table(src.where(F.col("year") == year), name)
-    return read_table(spark, name)
+    return replaced_table(src.where(F.col("year") == year), name)
 
 
 def publish_year_view(spark: SparkSession, tables_dir: str, name: str = "stock_of_year",
@@ -86,15 +85,13 @@ def stock_with_clean_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_summary(spark: SparkSession, tables_dir: str, name: str = "summary") -> DataFrame:
     """Build the canonical summary from the stored stock table and store it."""
-    write_table(stock.canonical_summary(_stock(spark, tables_dir)), name)
-    return read_table(spark, name)
+    return replaced_table(stock.canonical_summary(_stock(spark, tables_dir)), name)
 
 
 def flow_features_table(spark: SparkSession, tables_dir: str, origin: str = "brazil",
                         name: str = "flow_features") -> DataFrame:
     """Store per-row sex ratios and differences for one origin's staged stock."""
-    write_table(marts.flow_features(_staged(spark, tables_dir), origin), name)
-    return read_table(spark, name)
+    return replaced_table(marts.flow_features(_staged(spark, tables_dir), origin), name)
 
 
 def outflow_by_destination_view(spark: SparkSession, tables_dir: str, origin: str = "brazil",
@@ -151,8 +148,7 @@ def origin_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_quality(spark: SparkSession, tables_dir: str, name: str = "stock_quality") -> DataFrame:
     """Count stock rows failing each check and store the report."""
-    write_table(quality.stock_quality_report(_stock(spark, tables_dir)), name)
-    return read_table(spark, name)
+    return replaced_table(quality.stock_quality_report(_stock(spark, tables_dir)), name)
 
 
 def destination_growth(spark: SparkSession, tables_dir: str, origin: str = "brazil") -> DataFrame:

@@ -1,16 +1,22 @@
 """Stored tables and named views.
 
-A *table* is a Parquet folder under the store root, replaced as a whole on
-every write. The new version is written beside the old one and swapped in by
-a rename, so a reader sees the old rows, the new rows, or (for the instant
-between delete and rename) no table, but never a mix. Every table carries a
-marker file, and a folder without it is never deleted or replaced: the
-library only removes tables it wrote. A *view* is a session temp view: a
-named lazy plan, with no data copied.
+A *table* is a folder under the store root that holds one Parquet folder for
+each version. Replacing a table adds a version, which counts from the moment
+its marker file exists; readers take the newest one. So a reader sees the old
+rows or the new ones, frames read before a replacement keep working, and jobs
+may replace a table at the same time: the write that began last stays. Dropping
+a table adds a version without rows or columns.
+
+Nothing stored is ever deleted here. `superseded_versions` lists the folders
+that can go once no job reads them any more. A folder without the table marker
+was not written by this library and is never written to.
+
+A *view* is a session temp view: a named lazy plan, with no data copied.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +48,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 TABLE_MARKER = "_FLOWMART_TABLE"
+DROPPED_MARKER = "_FLOWMART_DROPPED"
+VERSION_PREFIX = "version-"
 
 
 class NotAFlowmartTable(IOError):
     """A folder that this library did not write is in the way."""
 
 
-def _mark_table(spark: SparkSession, path: str) -> None:
-    fs, jpath = _hadoop_fs(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
     fs.create(jpath, True).close()
 
 
@@ -58,60 +66,69 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
 
 
-def remove_table(spark: SparkSession, path: str) -> None:
-    """Delete a table this library wrote; a missing path is fine.
+def _new_version(spark: SparkSession, path: str) -> str:
+    """The folder for a table's next version; the table's own folder is made if missing."""
+    if not is_table(spark, path):
+        if path_exists(spark, path):
+            raise NotAFlowmartTable(f"{path} was not written by flowmart; not replacing it")
+        _touch(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex}"
+
 
-    Raises `NotAFlowmartTable` for a folder without the table marker, so a
-    wrong path never deletes data the library did not write.
-    """
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at `path`, oldest first."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
-        return
-    if not is_table(spark, path):
-        raise NotAFlowmartTable(f"{path} was not written by flowmart; not removing it")
-    fs.delete(jpath, True)
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    folders = [f"{path.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(VERSION_PREFIX)]
+    return [f for f in folders if path_exists(spark, f"{f}/{TABLE_MARKER}")]
 
 
-def _remove_own_staging(spark: SparkSession, path: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table at `path` that a newer version has replaced, oldest first."""
+    return _versions(spark, path)[:-1]
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _hadoop_fs(spark, src)
-    _, jdst = _hadoop_fs(spark, dst)
-    parent = jdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(jsrc, jdst):
-        raise IOError(f"could not move {src} to {dst}")
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Let the table at `path` count as missing until it is written again; a missing path is fine.
+
+    Raises `NotAFlowmartTable` for a folder without the table marker.
+    """
+    if path_exists(spark, path):
+        version = _new_version(spark, path)
+        _touch(spark, f"{version}/{DROPPED_MARKER}")
+        _touch(spark, f"{version}/{TABLE_MARKER}")
 
 
 def write_table_at(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Fully replace the Parquet table at `path` with `df`.
+    """Fully replace the table at `path` with `df`; returns the folder of the version written.
 
-    The rows are first written to a staging folder next to the target; only a
-    complete write is swapped in. Missing parent folders are created. Raises
-    `NotAFlowmartTable` (before writing anything) when `path` holds a folder
-    this library did not write.
+    Readers see the new version once all of it is written. Missing parent
+    folders are created. Raises `NotAFlowmartTable` (before writing anything)
+    when `path` holds a folder this library did not write.
     """
     spark = df.sparkSession
-    if path_exists(spark, path) and not is_table(spark, path):
-        raise NotAFlowmartTable(f"{path} was not written by flowmart; not replacing it")
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+    version = _new_version(spark, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
-        _mark_table(spark, staging)
+        writer.parquet(version)
     except Exception:
-        _remove_own_staging(spark, staging)
+        fs, jpath = _hadoop_fs(spark, version)
+        fs.delete(jpath, True)
         raise
-    remove_table(spark, path)
-    _rename(spark, staging, path)
-    return path
+    _touch(spark, f"{version}/{TABLE_MARKER}")
+    return version
+
+
+def read_table_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest version of the table at `path`."""
+    versions = _versions(spark, path)
+    if not versions or path_exists(spark, f"{versions[-1]}/{DROPPED_MARKER}"):
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return spark.read.parquet(versions[-1])
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
@@ -121,7 +138,12 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a named table written by `write_table`."""
-    return spark.read.parquet(store_path(spark, name))
+    return read_table_at(spark, store_path(spark, name))
+
+
+def replaced_table(df: DataFrame, name: str) -> DataFrame:
+    """Store `df` as the named table and read back these very rows, whoever replaces it next."""
+    return df.sparkSession.read.parquet(write_table(df, name))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -97,9 +97,9 @@ def test_education_all_origins(spark, scale):
 
 
 def test_quarantine_and_counted_lines_partition_current_lines(spark, sf):
-    from flowmart.session import store_path
+    from flowmart.sources.tables import read_table
     quarantined = c.count_quarantine(spark, sf).count()
-    counted = spark.read.parquet(store_path(spark, "census_counted")).count()
+    counted = read_table(spark, "census_counted").count()
     assert quarantined + counted == c.current_lines(spark, sf).count()
 
 
