@@ -35,7 +35,7 @@ def census_incremental_ingest(spark: SparkSession, landing: str, sink: str, chec
 
 def read_census_table(spark: SparkSession, sink: str) -> DataFrame:
     """The census table maintained by the incremental load, in published column order."""
-    return d.read_partitioned(spark, sink, CENSUS_DELIVERY_SCHEMA).select(
+    return d.read_current(spark, sink, CENSUS_DELIVERY_SCHEMA).select(
         *DELIVERY_COLUMNS, *CENSUS_COLUMNS)
 
 
@@ -50,7 +50,7 @@ def census_stream_ingest(spark: SparkSession, landing: str, sink: str, checkpoin
                                  available_now=available_now)
     types = {"file_id": "bigint", "delivered_at": "timestamp"}
     schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in keep)
-    return d.read_partitioned(spark, sink, schema).select(*STREAM_COLUMNS)
+    return d.read_current(spark, sink, schema).select(*STREAM_COLUMNS)
 
 
 def census_stream_origin_totals(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -3,27 +3,23 @@
 Deliveries land as Parquet files in a folder (one file or more per delivery,
 each row a census line carrying its delivery's `file_id`, `delivered_at`,
 `data_period` and `source_file`, as an upstream loader writes them). A file
-stream reads them in arrival order and every micro-batch is merged into the
-sink with `foreachBatch`:
-
-1. the batch's deliveries (one row each) are ranked per file key
-   (`data_period`, `source_file`) by (`delivered_at`, `file_id`);
-2. each batch winner is compared with the winner already recorded for its
-   key in a small *delivery log* table; only newer deliveries win;
-3. the winners' rows overwrite their key's partition of the sink, and the
-   winners overwrite their key's partition of the delivery log.
-
-Both writes use dynamic partition overwrite, so a re-delivered file replaces
-exactly its own partition, and replaying a batch after a failure rewrites the
-same partitions with the same rows (or finds nothing newer): a restart from
-the checkpoint neither loses nor double-counts a delivery. The same merge
-serves a continuous stream and incremental runs (`availableNow` trigger:
-process what has arrived, then stop).
-
-Running totals that must retract a replaced delivery are kept the same way:
-the batch is first pre-aggregated per delivery and origin, the per-delivery
-partial sums are upserted, and the totals are a final aggregation over the
-current partials, which are at most one row per file and origin.
+stream reads them in arrival order, and `foreachBatch` adds every micro-batch to the
+sink in two steps, each into a folder of the batch's own:
+
+1. the batch's rows;
+2. its deliveries, one row each, in a *delivery log* beside the sink.
+
+Readers rank the logged deliveries per file key (`data_period`, `source_file`) by
+(`delivered_at`, `file_id`) and take the rows of the first. So a delivery may be spread
+over any number of files and batches, a re-delivered file replaces the earlier one at
+the moment its batch is logged, and a batch replayed after a failure either finds itself
+logged or writes its own folder again: a restart from the checkpoint neither loses nor
+double-counts a row. The same merge serves a continuous stream and incremental runs
+(`availableNow` trigger: process what has arrived, then stop).
+
+Running totals that must retract a replaced delivery are kept the same way: the batch is
+first pre-aggregated per delivery and origin, and the totals are a final aggregation over
+the partial sums of the current deliveries.
 """
 
 from __future__ import annotations
@@ -44,45 +40,32 @@ DELIVERY = ["file_id", "delivered_at"]
 LOG_SCHEMA = "data_period string, source_file string, file_id bigint, delivered_at timestamp"
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*FILE_KEY).parquet(path))
+def _log_path(sink: str) -> str:
+    return sink.rstrip("/") + "__deliveries"
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table partitioned by file key, with the key columns typed as text."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def current_deliveries(log: DataFrame) -> DataFrame:
+    """The latest delivery of each file among the logged ones."""
+    rank = Window.partitionBy(*FILE_KEY).orderBy(F.col("delivered_at").desc(), F.col("file_id").desc())
+    # A delivery is logged by each batch that had a part of it.
+    seen = log.select(*FILE_KEY, *DELIVERY).distinct()
+    return seen.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r")
 
 
-def newer_deliveries(batch: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Deliveries of the batch that beat every delivery seen before for their file key."""
-    seen = batch.select(*FILE_KEY, *DELIVERY).distinct()
-    rank = Window.partitionBy(*FILE_KEY).orderBy(F.col("delivered_at").desc(),
-                                                 F.col("file_id").desc())
-    best = seen.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r")
-    if log is None:
-        return best
-    prev = log.select(*FILE_KEY, F.col("file_id").alias("_pid"),
-                      F.col("delivered_at").alias("_pat"))
-    joined = best.join(prev, FILE_KEY, "left")
-    newer = (F.col("_pat").isNull() | (F.col("delivered_at") > F.col("_pat"))
-             | ((F.col("delivered_at") == F.col("_pat")) & (F.col("file_id") > F.col("_pid"))))
-    return joined.where(newer).select(*FILE_KEY, *DELIVERY)
+def read_current(spark: SparkSession, sink: str, schema: StructType | str) -> DataFrame:
+    """The sink's rows that belong to the latest delivery of their file."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(sink))
+    rows = spark.read.schema(schema).parquet(sink).drop("batch")
+    return rows.join(broadcast_if_small(current_deliveries(log).select("file_id")), "file_id", "left_semi")
 
 
-def merge_latest(batch: DataFrame, sink: str, log_path: str) -> None:
-    """Merge one micro-batch into the sink, keeping only each file's latest delivery."""
-    spark = batch.sparkSession
-    log = read_partitioned(spark, log_path, LOG_SCHEMA) if path_exists(spark, log_path) else None
-    winners = newer_deliveries(batch, log).cache()
-    try:
-        if winners.isEmpty():
-            return
-        rows = batch.join(broadcast_if_small(winners.select("file_id")), "file_id", "left_semi")
-        _write_partitions(rows, sink)
-        _write_partitions(winners.select(*FILE_KEY, *DELIVERY), log_path)
-    finally:
-        winners.unpersist()
+def add_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Add one micro-batch to the sink; one that is logged already changes nothing."""
+    logged = f"{_log_path(sink)}/batch={batch_id}"
+    if path_exists(batch.sparkSession, f"{logged}/_SUCCESS"):
+        return
+    batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+    batch.select(*FILE_KEY, *DELIVERY).distinct().write.mode("overwrite").parquet(logged)
 
 
 def run_latest_delivery_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -96,24 +79,26 @@ def run_latest_delivery_stream(spark: SparkSession, landing: str, schema: Struct
     pre-aggregate it); its output must keep the file key and delivery columns.
     With `available_now` the run processes everything that has arrived and
     stops, which makes it an incremental batch job that resumes from its
-    checkpoint next time.
+    checkpoint next time. A sink belongs to one checkpoint: without it, a new run
+    would read everything again, so a sink whose checkpoint is missing is refused.
     """
+    if path_exists(spark, sink) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{sink} was filled from another checkpoint than {checkpoint}; load into a new sink")
     reader = (spark.readStream.schema(schema).option("maxFileAge", "36500d")
               .option("latestFirst", "false"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     stream = reader.parquet(landing)
-    log_path = sink.rstrip("/") + "__deliveries"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is None:
-            # Raw lines are re-read rather than cached: the winner search
-            # reads only the four delivery columns of the batch.
-            merge_latest(batch, sink, log_path)
+            # Raw lines are re-read rather than cached: the log needs only the
+            # four delivery columns of the batch.
+            add_batch(batch, sink, batch_id)
             return
         prepared = prepare(batch).persist()
         try:
-            merge_latest(prepared, sink, log_path)
+            add_batch(prepared, sink, batch_id)
         finally:
             prepared.unpersist()
 
@@ -143,8 +128,8 @@ PARTIALS_SCHEMA = ("data_period string, source_file string, file_id bigint, "
 
 
 def origin_totals(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Current totals per (period, origin) from the upserted per-delivery partials."""
-    partials = read_partitioned(spark, partials_path, PARTIALS_SCHEMA)
+    """Current totals per (period, origin) from the per-delivery partials."""
+    partials = read_current(spark, partials_path, PARTIALS_SCHEMA)
     return partials.groupBy("data_period", "origin").agg(
         F.sum("total").alias("total"),
         F.sum("lines").cast("long").alias("lines"),

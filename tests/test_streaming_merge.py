@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from flowmart.streaming import deliveries as d
 
 SCHEMA = ("file_id bigint, delivered_at timestamp, data_period string, source_file string, "
@@ -16,46 +18,69 @@ SINK_SCHEMA = "file_id bigint, delivered_at timestamp, coub string, data_period
 
 def _sink(spark, path):
     return sorted((r.file_id, r.data_period, r.source_file, r.coub)
-                  for r in d.read_partitioned(spark, path, SINK_SCHEMA).collect())
+                  for r in d.read_current(spark, path, SINK_SCHEMA).collect())
 
 
 def test_merge_rules(spark):
     work = tempfile.mkdtemp(prefix="flowmart-merge-")
-    sink, log = os.path.join(work, "sink"), os.path.join(work, "sink__deliveries")
+    sink = os.path.join(work, "sink")
     first = spark.createDataFrame([
         (5, T1, "2000", "a.csv", "BRA"), (5, T1, "2000", "a.csv", "PRT"),
         (7, T1, "2000", "a.csv", "JPN"),           # same time, larger id: wins
         (8, T1, "2005 06", "a.csv", "BRA"),        # another period: its own file
     ], SCHEMA)
-    d.merge_latest(first, sink, log)
+    d.add_batch(first, sink, 0)
     assert _sink(spark, sink) == [(7, "2000", "a.csv", "JPN"), (8, "2005 06", "a.csv", "BRA")]
 
-    d.merge_latest(first, sink, log)               # replay: nothing changes
+    d.add_batch(first, sink, 0)               # replay: nothing changes
     assert _sink(spark, sink) == [(7, "2000", "a.csv", "JPN"), (8, "2005 06", "a.csv", "BRA")]
 
     late_old = spark.createDataFrame([(3, dt.datetime(2021, 1, 1), "2000", "a.csv", "X")], SCHEMA)
-    d.merge_latest(late_old, sink, log)            # older delivery arriving late: ignored
+    d.add_batch(late_old, sink, 1)            # older delivery arriving late: ignored
     assert _sink(spark, sink) == [(7, "2000", "a.csv", "JPN"), (8, "2005 06", "a.csv", "BRA")]
 
     newer = spark.createDataFrame([(9, T2, "2000", "a.csv", "GIB"), (9, T2, "2000", "a.csv", "GIB")],
                                   SCHEMA)
-    d.merge_latest(newer, sink, log)               # re-delivery replaces; repeats kept
+    d.add_batch(newer, sink, 2)               # re-delivery replaces; repeats kept
     assert _sink(spark, sink) == [(8, "2005 06", "a.csv", "BRA"), (9, "2000", "a.csv", "GIB"),
                                   (9, "2000", "a.csv", "GIB")]
 
 
 def test_origin_totals_retract_and_keep_null_origin(spark):
     work = tempfile.mkdtemp(prefix="flowmart-totals-")
-    sink, log = os.path.join(work, "partials"), os.path.join(work, "partials__deliveries")
+    sink = os.path.join(work, "partials")
     schema = SCHEMA + ", number string"
     first = spark.createDataFrame([
         (1, T1, "2000", "a.csv", " bra", "5"), (1, T1, "2000", "a.csv", "BRA", "x"),
         (1, T1, "2000", "a.csv", None, "2"), (2, T1, "2000", "b.csv", "BRA", "1e3"),
         (2, T1, "2000", "b.csv", None, "NA"),
     ], schema)
-    d.merge_latest(d.per_delivery_origin_partials(first), sink, log)
+    d.add_batch(d.per_delivery_origin_partials(first), sink, 0)
     again = spark.createDataFrame([(3, T2, "2000", "a.csv", "BRA", "7")], schema)
-    d.merge_latest(d.per_delivery_origin_partials(again), sink, log)
+    d.add_batch(d.per_delivery_origin_partials(again), sink, 1)
     got = {(r.data_period, r.origin): (r.total, r.lines, r.valid_lines)
            for r in d.origin_totals(spark, sink).collect()}
     assert got == {("2000", "BRA"): (1007.0, 2, 2), ("2000", None): (None, 1, 0)}
+
+
+def test_a_delivery_may_span_batches_and_restarts(spark):
+    work = tempfile.mkdtemp(prefix="flowmart-split-")
+    landing = os.path.join(work, "landing")
+    parts = [[(1, T1, "2000", "a.csv", "OLD")], [(2, T2, "2000", "a.csv", "BRA")], [(2, T2, "2000", "a.csv", "PRT")],
+             [(2, T2, "2000", "a.csv", "JPN"), (3, T1, None, None, "NUL")]]
+
+    def run(files_per_trigger, name):
+        sink = os.path.join(work, name)
+        d.run_latest_delivery_stream(spark, landing, SCHEMA, sink, sink + "-checkpoint", files_per_trigger=files_per_trigger)
+        return sink
+
+    for part in parts[:2]:
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run(1, "one")
+    for part in parts[2:]:
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    for sink in (run(1, "one"), run(None, "all")):
+        found = {(r.file_id, r.coub) for r in d.read_current(spark, sink, SINK_SCHEMA).collect()}
+        assert found == {(2, "BRA"), (2, "PRT"), (2, "JPN"), (3, "NUL")}
+    with pytest.raises(ValueError):
+        d.run_latest_delivery_stream(spark, landing, SCHEMA, sink, os.path.join(work, "lost"))
