@@ -62,3 +62,15 @@ def test_text_that_repeats_itself_keeps_its_first_window(spark):
     docs = spark.createDataFrame([(1, "a\na\na\na\na"), (2, "a\na\na"), (None, None)], "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_windows.without_repeated_lines(docs).collect()}
     assert found == {1: ("a\na\na", 2), 2: ("", 3), None: (None, 0)}
+
+
+def test_repeated_sentences_go_wherever_their_lines_break(spark):
+    # Made-up prose. The passage stands inside longer lines, alone in one line, and in one sentence.
+    passage = " ".join(f"Sentence {i} tells of the {i} ships that came in before dawn." for i in range(6))
+    long = " and ".join(f"{i} ships with grain from the north" for i in range(12)) + "."
+    docs = [(1, f"It begins here. {passage} It ends."), (2, f"Another start. {passage} Another end.\nLast line"),
+            (3, passage), (4, f"One. {long} Two."), (5, f"{long}\nThree"), (6, "Yes. No. Fine. A"), (7, "Yes. No. Fine. B")]
+    found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in line_windows.without_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {1: (docs[0][1], 1, 0), 2: ("Another start. Another end.\nLast line", 2, 1), 3: ("", 1, 1),
+                     4: (docs[3][1], 1, 0), 5: ("Three", 2, 1), 6: (docs[5][1], 1, 0), 7: (docs[6][1], 1, 0)}
