@@ -95,6 +95,26 @@ def test_page_text(spark):
     assert (found[9], found[10], found[11]) == ("", "", "Kept text\nb")
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<form><nav>menu</nav><article><p>Own text</p></article></form>", "Own text"),
+    ("<h1>Site</h1><form><p>Own text of a page in a form</p><p>and more</p></form>",
+     "Site\nOwn text of a page in a form\nand more"),
+    ("<div class='layout has-sidebar'><p>Own text</p><div class=sidebar>side</div></div>", "Own text"),
+    ("<div class='no-header'><p>Own text</p></div>", "Own text"),
+    ("<div class='modal'><main><p>Own text</p></main></div>", "Own text"),
+    ("<p class='notice'>Notice<p>Own text<ul><li class='ad'>ad<li>item</ul><p>end", "Own text\nitem\nend"),
+    ("<div><p class='notice'>Notice</div>Own text", "Own text"),
+    ("<article><div class='article-header'><h1>Title</h1></div><p>Own text</p></article>", "Title\nOwn text"),
+    ("<article><p>Own <span class='ad'>ad</span>text</p><div class='comments'><article>Comment</article></div>"
+     "</article>", "Own text"),
+    ("<p>Own text of the page</p><aside><article>Teaser</article></aside>", "Own text of the page"),
+    ("<div class='site-footer'>no</div><div class='ad-slot'>no</div><header>no</header>Own text", "Own text"),
+])
+def test_side_elements_end_where_the_text_begins(html, text):
+    found = page_text.lines(html)
+    assert "\n".join([x for x, inside in found if inside] or [x for x, _ in found]) == text
+
+
 def test_replies_are_linked_by_what_they_quote(spark):
     # An invented exchange. Message 3 is lost, so 4 hangs on what is quoted a level deeper.
     given = [("m", 1, "Shall we meet?"), ("m", 2, "Yes.\nOn Monday they wrote:\n> Shall we  MEET?"),
