@@ -1,12 +1,13 @@
-"""Near-duplicate texts by ProbMinHash, banding and verification.
+"""Near-duplicate texts by MinHash, banding and verification.
 
 Texts are near-duplicates when they share at least `SIMILARITY` of their distinct shingles, the
 runs of five words. Groups are the connected components of these links.
 
-1. Every text gets a signature. Each of its shingles starts a Poisson process whose rate is the
-   shingle's weight, 1 + ln(count), and whose arrivals fall into random slots. A slot keeps the
-   shingle that arrives first. Two texts agree in a slot with the probability Jaccard similarity
-   of their weighted shingles. Arrivals stop once they are later than the last slot's first.
+1. Every text gets a signature. Each of its distinct shingles starts a Poisson process whose
+   arrivals fall into random slots. A slot keeps the shingle that arrives first. All processes have
+   the same rate, however often a shingle occurs, so two texts agree in a slot with the probability
+   that is verified later, the Jaccard similarity of their distinct shingles. Arrivals stop once they
+   are later than the last slot's first.
 2. Exact copies are merged into one node before anything else, so that a group of copies costs
    one row.
 3. Slots are hashed in bands; texts that share a band are candidates. At similarity 0.8 a pair
@@ -48,8 +49,8 @@ LEADER_ROUNDS = 3
 LEAST_AGREEMENT = 0.6
 
 
-def weighted_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of many texts: text position, hash, weight."""
+def distinct_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of many texts: text position, hash."""
     runs, whole = word_runs(words, bounds, SHINGLE)
     text = owners(bounds)
     first = np.zeros(len(words), bool)
@@ -57,17 +58,14 @@ def weighted_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     used = whole | (first & (np.diff(bounds)[text] < SHINGLE))
     runs, text = runs[used], text[used]
     keys = mixed(runs + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(keys)
-    begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
-    counts = np.diff(np.append(begins, len(keys)))
-    chosen = order[begins]
-    return text[chosen], runs[chosen], 1.0 + np.log(counts)
+    _, chosen = np.unique(keys, return_index=True)
+    return text[chosen], runs[chosen]
 
 
 def signatures(words: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray:
     """For each text, the shingle that arrives first in each slot; zeros for no words."""
     n = len(bounds) - 1
-    text, shingle, rate = weighted_shingles(words, bounds)
+    text, shingle = distinct_shingles(words, bounds)
     arrival = np.zeros(len(text))
     first = np.full(n * slots, np.inf)
     winner = np.zeros(n * slots, np.uint64)
@@ -76,7 +74,7 @@ def signatures(words: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray:
         turn += 1
         draw = mixed(shingle + np.uint64(turn * 0xA0761D6478BD642F % 2**64))
         uniform = ((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
-        arrival = arrival - np.log(uniform) / rate
+        arrival = arrival - np.log(uniform)
         slot = text * slots + (mixed(draw) % np.uint64(slots)).astype(np.int64)
         earlier = arrival < first[slot]
         np.minimum.at(first, slot[earlier], arrival[earlier])
@@ -84,7 +82,7 @@ def signatures(words: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray:
         winner[slot[wins]] = shingle[wins]
         # A later arrival of this shingle can't win any more once it comes after the last slot.
         going = arrival < first.reshape(n, slots).max(axis=1)[text]
-        text, shingle, rate, arrival = text[going], shingle[going], rate[going], arrival[going]
+        text, shingle, arrival = text[going], shingle[going], arrival[going]
     return winner.reshape(n, slots)
 
 

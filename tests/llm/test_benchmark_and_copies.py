@@ -68,3 +68,13 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
     assert near_duplicates.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_texts_that_repeat_a_passage_often_are_found(spark):
+    """Each pair shares 96 of 120 distinct shingles, however often the second text repeats its line."""
+    docs = []
+    for i in range(0, 40, 2):
+        text = " ".join(f"w{i}x{n}" for n in range(100))
+        docs += [(i, text), (i + 1, text + ("\n" + " ".join(f"r{i}x{n}" for n in range(20))) * 500)]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(40)}
