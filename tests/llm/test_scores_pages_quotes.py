@@ -128,3 +128,19 @@ def test_replies_are_linked_by_what_they_quote(spark):
     assert by_place[("m", 4)] == ("Fine", 2, 1, 2)
     assert by_place[("m", 5)] == ("Another matter", None, 5, 0)
     assert by_place[("n", 2)] == ("", None, 2, 0)
+
+
+def test_replies_that_quote_in_part_are_linked(spark):
+    # An invented exchange. All messages of one writer end with the same signature.
+    signature = "\n--\nA. Writer, Harbour Office, Long Street 5"
+    given = [(1, "Hello,\nthe boat is late." + signature),
+             (2, "Hello,\nshall we meet on Monday? I can come at five.\n\nThe harbour is closed on Tuesday." + signature),
+             (3, "Closed?\n> The harbour is closed\n> on Tuesday."), (4, "Yes\n> shall we meet on Monday?"),
+             (5, "At six\n> shall we meet on Monday? I can come at five.\n> --\n> A. Writer, Harbour Office, Long Street 5"),
+             (6, "No\n> Hello,\n> this message is lost, so nothing in it can be found again.")]
+    given += [(n, f"Notice {n}" + signature) for n in range(10, 20)]
+    given += [(30, "Why?\n> the boat is late.\n> --\n> A. Writer, Harbour Office, Long Street 5"),
+              (31, "Fine\n> Notice 15\n> --\n> A. Writer, Harbour Office, Long Street 5")]
+    found = quote_links.linked_conversations(spark.createDataFrame(
+        [("m", *x) for x in given], "conv_id string, turn int, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in found if r["reply_to"]} == {3: 2, 4: 2, 5: 2, 30: 1, 31: 15}
