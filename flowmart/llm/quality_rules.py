@@ -4,6 +4,9 @@ Each rule names a measure of a text and the range that good prose keeps to. `jud
 measures and the table into column expressions, so a whole corpus is judged in one scan
 without a shuffle. Words are the longest runs of characters other than ASCII white space.
 
+Stop words are known for some languages only. Where a column `lang` names another one, the text has
+no `stop_word_ratio`, and the rule on it doesn't apply. Texts without a language are judged by it.
+
 Defined results: a null text is an empty one and has no words; it fails. Repeated rows are
 judged alike, each on its own. An empty table gives an empty result. Columns of the input that
 have the name of a result column are replaced.
@@ -22,7 +25,7 @@ from flowmart.llm.rows import packed, unpacked
 
 @dataclass(frozen=True)
 class Rule:
-    """Good texts have `least` <= measure <= `most`."""
+    """Good texts have `least` <= measure <= `most`, or no such measure."""
 
     measure: str
     least: float = float("-inf")
@@ -37,11 +40,13 @@ STOP_WORDS = (
     "el los las de y que en un una por con para del se es lo su al no como"  # Spanish
 ).split()
 
+STOP_WORD_LANGUAGES = ("en", "eng", "fr", "fra", "fre", "de", "deu", "ger", "es", "spa")
+
 # Also as they begin a sentence. Text in capitals does not count as prose.
 AS_WRITTEN = sorted({form for word in STOP_WORDS for form in (word, word.capitalize())})
 
 RULES = (
-    Rule("n_words", least=50, most=1_000_000),
+    Rule("n_words", least=50),
     Rule("mean_word_length", least=2, most=12),
     Rule("symbol_ratio", most=0.1),
     Rule("stop_word_ratio", least=0.06),
@@ -111,11 +116,13 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("lines", lambda s: s.rlike(r"^\s*[-*•]"))).alias("bullets"),
         F.size(F.filter("lines", lambda s: s.rlike(r"(\.\.\.|…)\s*$"))).alias("ellipses")))
+    language = next((F.col("row").getField(c).cast("string") for c in docs.columns if c.lower() == "lang"), F.lit(None))
+    listed = F.coalesce(F.regexp_extract(F.lower(language), "^[a-z]*", 0).isin("", *STOP_WORD_LANGUAGES), F.lit(True))
     table = counted.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share("word_chars", "n_words").alias("mean_word_length"),
         _share("n_symbols", "n_words").alias("symbol_ratio"),
-        _share("stop_words", "n_words").alias("stop_word_ratio"),
+        F.when(listed, _share("stop_words", "n_words")).alias("stop_word_ratio"),
         _share("n_repeat_words", "n_words").alias("repeated_word_ratio"),
         _share("n_dup_lines", "n_lines").alias("duplicate_line_ratio"),
         _share("bullets", "n_lines").alias("bullet_line_ratio"),
@@ -129,7 +136,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     """The table of rules as one condition."""
     condition = F.lit(True)
     for rule in rules:
-        condition &= F.col(rule.measure).between(F.lit(rule.least), F.lit(rule.most))
+        condition &= F.coalesce(F.col(rule.measure).between(F.lit(rule.least), F.lit(rule.most)), F.lit(True))
     return condition
 
 

@@ -34,6 +34,19 @@ def test_filter_keeps_what_the_verdict_keeps(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_long_texts_and_other_languages_can_pass(spark):
+    # Made-up words that stand for prose of a language without a list of stop words.
+    prose = " ".join(f"слово{i} и дело{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, prose, "ru"), (2, prose, "tr-TR"), (3, prose, "en"), (4, prose, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in quality_rules.good_documents(docs).collect()) == [1, 2]
+    assert {r["doc_id"]: r["broken"] for r in quality_rules.judge(docs).collect()} == {
+        1: [], 2: [], 3: ["stop_word_ratio"], 4: ["stop_word_ratio"]}
+    sizes = spark.range(1).selectExpr("2000000L AS n_words")
+    rules = tuple(r for r in quality_rules.RULES if r.measure == "n_words")
+    assert sizes.where(quality_rules.passes(rules)).count() == 1
+
+
 def without_later_windows(docs):
     first, out = {}, {}
     for number, text in docs:
