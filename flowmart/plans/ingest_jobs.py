@@ -6,8 +6,10 @@
   columns) into the long stock table.
 * `stock_csv_load` loads a long stock CSV export with junk lines before the
   header, typed by inference, without unpivoting.
+* `stock_archive_load` loads such exports from ZIP archives, with one type per
+  column for all of them.
 * `load_stock` picks the stock reader by file suffix.
-* `ingest` clears the store, then loads the census and the stock.
+* `ingest` checks all inputs, clears the store, then loads the census and the stock.
 * `all_mode` ingests, builds the canonical summary and reports the largest flows.
 
 Every table is replaced as a whole (see `flowmart.sources.tables`).
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from flowmart.operators import layout, ranking
 from flowmart.operators.census import CENSUS_COLUMNS
 from flowmart.operators.stock import STOCK_COLUMNS, canonical_summary
+from flowmart.plans import preflight
 from flowmart.session import store_path
 from flowmart.sources import archives, clean_csv, csv_tree, workbooks
 from flowmart.sources.tables import drop_table, replaced_table
@@ -29,13 +32,19 @@ CENSUS_TABLE = "census"
 STOCK_TABLE = "stock"
 SUMMARY_TABLE = "summary"
 
+# Files that an earlier cleaning step leaves beside the census data.
+SCRATCH_FILES = ("migration_source.csv", "migration_cleaned.csv")
+# A title above the header of an export fills one cell, a header more.
+HEADER_CELLS = 2
+
 # Cell names of a stock sheet by position: the 31 layout columns, then notes.
 SHEET_CELLS = [*layout.stock_layout(), "notes"]
 
 
 def census_from_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Census lines from a file tree: 35 census columns, then data_period and source_file."""
-    raw = csv_tree.read_period_csvs(spark, root, glob)
+    """Census lines from a file tree, scratch files left out: 35 census columns, then data_period
+    and source_file."""
+    raw = csv_tree.read_period_csvs(spark, root, glob, exclude=SCRATCH_FILES)
     cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
             for c in CENSUS_COLUMNS]
     return raw.select(*cols, "data_period", "source_file")
@@ -62,10 +71,22 @@ def stock_workbook_load(spark: SparkSession, paths: str | list[str],
 
 def stock_csv_load(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataFrame:
     """Load a long stock CSV (junk before the header) with inferred types; no unpivot."""
-    text = clean_csv.read_clean_csv(spark, path, empty_as=None)
+    text = clean_csv.read_clean_csv(spark, path, empty_as=None, min_cells=HEADER_CELLS)
     return replaced_table(clean_csv.infer_types(text), name)
 
 
+def stock_archive_load(spark: SparkSession, paths: str | list[str], name: str = STOCK_TABLE) -> DataFrame:
+    """Load long stock exports from ZIP archives into the stock table, replacing it.
+
+    Types are inferred over all archives, so an archive whose codes are all
+    numbers gets the same type as the others. The table is replaced only once
+    every archive was read; one without a CSV member fails the load.
+    """
+    text = archives.read_zipped_csvs(spark, paths, STOCK_COLUMNS, HEADER_CELLS)
+    filled = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in STOCK_COLUMNS]
+    return replaced_table(clean_csv.infer_types(text.select(*filled)), name)
+
+
 def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataFrame:
     """Load one stock file, choosing the reader by suffix: .xlsx, .csv or .zip."""
     suffix = path.rsplit(".", 1)[-1].lower() if "." in path else ""
@@ -74,9 +95,7 @@ def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataF
     if suffix == "csv":
         return stock_csv_load(spark, path, name)
     if suffix == "zip":
-        text = archives.read_zipped_csvs(spark, path, STOCK_COLUMNS).drop("archive")
-        text = text.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in STOCK_COLUMNS])
-        return replaced_table(clean_csv.infer_types(text), name)
+        return stock_archive_load(spark, [path], name)
     if suffix == "xls":
         raise ValueError(f"legacy .xls workbooks are not supported, save {path} as .xlsx")
     raise ValueError(f"no stock reader for {path}")
@@ -84,16 +103,17 @@ def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataF
 
 def _ingested(spark: SparkSession, census_root: str,
               stock_paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """Drop the previous tables, load census, then stock; both as this run wrote them."""
+    """Check the inputs, drop the previous tables, load census, then stock; both as this run wrote them."""
+    preflight.require_loadable(preflight.inspect_inputs(spark, census_root, stock_paths, SCRATCH_FILES))
     for table in (CENSUS_TABLE, STOCK_TABLE, SUMMARY_TABLE):
         drop_table(spark, store_path(spark, table))
     return census_ingest(spark, census_root), stock_workbook_load(spark, stock_paths)
 
 
 def ingest(spark: SparkSession, census_root: str, stock_paths: str | list[str]) -> DataFrame:
-    """The ingest run: drop the previous tables, load census, then stock.
+    """The ingest run: check all inputs, drop the previous tables, load census, then stock.
 
-    The old tables are gone before loading starts, even if loading then
+    Inputs that can't be loaded stop the run before anything changes. The old tables are gone before loading starts, even if loading then
     fails; a failed load leaves nothing under the final table name. Returns
     one row per table written with its row count.
     """

@@ -2,7 +2,9 @@
 
 Each archive is one row of the binary file source and is opened on an
 executor; the first member whose name ends in `.csv` (any case), in archive
-order, is parsed with the standard CSV reader and streamed out in batches.
+order, is parsed with the standard CSV reader and streamed out in batches. Its
+header is the first record with enough non-blank cells, so title lines above it
+are passed over.
 An archive is one task (ZIP is not splittable), so parallelism comes from
 the number of archives.
 """
@@ -35,17 +37,20 @@ def first_csv_member(archive: zipfile.ZipFile) -> str:
     raise MissingCsvMember(f"no .csv member among {archive.namelist()}")
 
 
-def csv_rows(content: bytes, columns: list[str]) -> Iterator[list[list[str | None]]]:
+def csv_rows(content: bytes, columns: list[str], min_cells: int = 1) -> Iterator[list[list[str | None]]]:
     """Batches of rows of the archive's first CSV member, cells placed by header name.
 
     Header names are matched stripped and regardless of case. Present cells
-    are text ('' when empty); columns the header lacks are None.
+    are text ('' when empty); columns the header lacks are None. Raises
+    `ValueError` if no record can be the header.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         member = first_csv_member(archive)
         with archive.open(member) as raw:
-            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
-            header = next(reader, [])
+            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""), skipinitialspace=True)
+            header = next((r for r in reader if sum(cell.strip() != "" for cell in r) >= min_cells), None)
+            if header is None:
+                raise ValueError(f"no header line in {member}")
             position = {}
             for i, name in enumerate(header):
                 position.setdefault(name.strip().lower(), i)
@@ -63,9 +68,12 @@ def csv_rows(content: bytes, columns: list[str]) -> Iterator[list[list[str | Non
                 yield batch
 
 
-def read_zipped_csvs(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+def read_zipped_csvs(spark: SparkSession, paths: str | list[str], columns: list[str],
+                     min_cells: int = 1) -> DataFrame:
     """Rows of the first CSV member of every archive, with the archive's file name.
 
+    The header is the first record with at least `min_cells` non-blank cells.
+
     Raises (when the job runs) if an archive has no CSV member.
     """
     schema = ", ".join(["archive string"] + [f"`{c}` string" for c in columns])
@@ -74,7 +82,7 @@ def read_zipped_csvs(spark: SparkSession, paths: str | list[str], columns: list[
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 name = posixpath.basename(path)
-                for rows in csv_rows(bytes(content), columns):
+                for rows in csv_rows(bytes(content), columns, min_cells):
                     frame = pd.DataFrame(rows, columns=columns)
                     frame.insert(0, "archive", name)
                     yield frame

@@ -34,7 +34,7 @@ def merge_workbooks(batch: DataFrame, sink: str, cell_names: list[str]) -> None:
     newest = Window.partitionBy("_name").orderBy(F.col("modificationTime").desc(),
                                                  F.col("path").desc())
     latest = named.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
-    cells = parse_workbook_files(latest, cell_names).drop("sheet_name")
+    cells = parse_workbook_files(latest, cell_names, required=False).drop("sheet_name")
     tidy = layout.tidy_stock(cells, cell_names, keys=["workbook"])
     (tidy.select(*STOCK_STREAM_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("workbook").parquet(sink))

@@ -49,7 +49,7 @@ def test_zip_export(spark):
 def test_workbook_and_legacy_suffix(spark):
     folder = _folder()
     path = os.path.join(folder, "book.xlsx")
-    _workbook(path)
+    _workbook(path, "Table 1")
     df = ingest_jobs.load_stock(spark, path, name="stock_from_book")
     assert df.columns == ["destination", "destination_code", "origin", "origin_code", "coverage",
                           "data_type", "year", "total", "male", "female", "sheet_name"]

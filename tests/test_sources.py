@@ -46,7 +46,7 @@ def test_tree_doubled_quotes_and_quoted_newline(spark):
     root = _tmp()
     _write(f"{root}/2010 11/x y.csv", 'country,source\n"Côte d’Ivoire","say ""hi"""\n'
                                       '"Peru","two\nlines"\n')
-    rows = csv_tree.read_period_csvs(spark, root, multiline=True).collect()
+    rows = csv_tree.read_period_csvs(spark, root).collect()
     got = sorted((r.country, r.source, r.data_period, r.source_file) for r in rows)
     assert got == [("Côte d’Ivoire", 'say "hi"', "2010 11", "x y.csv"),
                    ("Peru", "two\nlines", "2010 11", "x y.csv")]
@@ -59,6 +59,16 @@ def test_tree_without_files_fails(spark):
         csv_tree.read_period_csvs(spark, root)
 
 
+def test_tree_spaces_provenance_names_and_wrapped_cells(spark):
+    root = _tmp()
+    _write(f"{root}/2000/a.csv", '\ufeff"coub", source, Data_Period\nBRA, "1,5", old\n"PRT",  "  a\nb", x\n')
+    _write(f"{root}/2000/empty.csv", "")
+    df = csv_tree.read_period_csvs(spark, root)
+    assert df.columns == ["coub", "source", "data_period", "source_file"]
+    assert sorted(tuple(r) for r in df.collect()) == [("BRA", "1,5", "2000", "a.csv"), ("PRT", "  a\nb", "2000", "a.csv")]
+    assert df.select("data_period").distinct().count() == 1
+
+
 # ---- junk before the header --------------------------------------------------
 
 def test_clean_csv_header_after_junk(spark):
@@ -72,11 +82,26 @@ def test_clean_csv_header_after_junk(spark):
 
 def test_clean_csv_short_line_and_title(spark):
     path = _write(f"{_tmp()}/stock.csv", "Title of the export\n\n,,\na,b,c,d\n,,\n5,6,7,8\n")
-    df = clean_csv.read_clean_csv(spark, path)
+    df = clean_csv.read_clean_csv(spark, path, min_cells=2)
     rows = normalize([tuple(r) for r in df.collect()])
     assert rows == normalize([("", "", "", None), ("5", "6", "7", "8")])
 
 
+def test_clean_csv_with_wrapped_cells(spark):
+    path = _write(f"{_tmp()}/stock.csv", "Title\n\n,,\na, b,c,d\n,,\n\n\"5\n,5\", \" x\",,8\n\"\",,\"say \"\"\n\"\"\",1\n")
+    rows = normalize([tuple(r) for r in clean_csv.read_clean_csv(spark, path, min_cells=2).collect()])
+    assert rows == normalize([("", "", "", None), ("5\n,5", " x", "", "8"), ("", "", 'say "\n"', "1")])
+    emptied = clean_csv.read_clean_csv(spark, path, empty_as=None, min_cells=2).collect()
+    assert normalize(map(tuple, emptied)) == normalize(
+        [(None,) * 4, ("5\n,5", " x", None, "8"), (None, None, 'say "\n"', "1")])
+
+
+def test_clean_csv_with_one_column(spark):
+    path = _write(f"{_tmp()}/one.csv", "\nname\nx\n\ny\n")
+    df = clean_csv.read_clean_csv(spark, path)
+    assert (df.columns, sorted(r[0] for r in df.collect())) == (["name"], ["x", "y"])
+
+
 def test_clean_csv_without_header_fails(spark):
     path = _write(f"{_tmp()}/empty.csv", "\n,,\n , \n")
     with pytest.raises(ValueError):
@@ -88,6 +113,8 @@ def test_infer_types(spark):
     df = clean_csv.read_typed_csv(spark, path)
     assert dict(df.dtypes) == {"i": "bigint", "d": "double", "s": "string", "e": "string"}
     assert sorted(r.s for r in df.collect()) == [" z", "x", "y"]
+    path = _write(f"{_tmp()}/t.csv", "h,n,i,e,f\n0x1p3,NaN,Infinity,1e3,.5\n3,3,3,3,12.\n")
+    assert [kind for _, kind in clean_csv.read_typed_csv(spark, path).dtypes] == ["string"] * 3 + ["double"] * 2
 
 
 # ---- ZIP archives --------------------------------------------------------------
@@ -121,8 +148,8 @@ def test_zip_without_csv_fails(spark):
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
 
-def _workbook(path: str) -> None:
-    """Two sheets; 'Data' uses shared strings, inline strings, entities,
+def _workbook(path: str, sheet: str = "Data") -> None:
+    """Two sheets; the one named `sheet` uses shared strings, inline strings, entities,
     formulas, an omitted cell, an empty row and 33 columns."""
     sheet_data = (
         f'<worksheet {_NS}><sheetData>'
@@ -139,7 +166,7 @@ def _workbook(path: str) -> None:
         zf.writestr("xl/workbook.xml", (
             f'<workbook {_NS} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
             '<sheets><sheet name="Other" sheetId="1" r:id="rId2"/>'
-            '<sheet name="Data" sheetId="2" r:id="rId1"/></sheets></workbook>'))
+            f'<sheet name="{sheet}" sheetId="2" r:id="rId1"/></sheets></workbook>'))
         zf.writestr("xl/_rels/workbook.xml.rels", (
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
             '<Relationship Id="rId1" Type="x" Target="worksheets/data.xml"/>'
@@ -172,7 +199,28 @@ def test_workbook_ignores_later_columns_and_missing_sheet(spark):
     _workbook(f"{root}/book.xlsx")
     df = workbooks.read_workbooks(spark, root, ["a", "b"], sheet="Data", header_row=0)
     assert df.columns == ["workbook", "sheet_name", "sheet_row", "a", "b"]
-    assert workbooks.read_workbooks(spark, root, ["a"], sheet="Table 9").count() == 0
+    with pytest.raises(Exception, match="no sheet 'Table 9' in book.xlsx"):
+        workbooks.read_workbooks(spark, root, ["a"], sheet="Table 9").count()
+    with pytest.raises(FileNotFoundError):
+        workbooks.read_workbooks(spark, _tmp(), ["a"])
+    sizes = [tuple(workbooks.sheet_sizes(spark, root, name, 0).first()) for name in ("Data", "Table 9")]
+    assert sizes == [("book.xlsx", True, 3), ("book.xlsx", False, 0)]
+
+
+def test_workbook_with_prefixed_elements_and_without_references(spark):
+    root = _tmp()
+    _workbook(f"{root}/book.xlsx")
+    with zipfile.ZipFile(f"{root}/book.xlsx") as book:
+        parts = {name: book.read(name).decode() for name in book.namelist()}
+    parts["xl/worksheets/data.xml"] = (
+        '<x:worksheet xmlns:x="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><x:sheetData><x:row><x:c/></x:row>'
+        '<x:row><x:c t="s"><x:v>1</x:v></x:c><x:c/><x:c t="inlineStr"><x:is><x:t>a &amp; b</x:t></x:is></x:c></x:row>'
+        '<x:row r="5"><x:c r="B5"><x:v>7</x:v></x:c><x:c><x:v>8</x:v></x:c></x:row></x:sheetData></x:worksheet>')
+    with zipfile.ZipFile(f"{root}/book.xlsx", "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+    found = workbooks.read_workbooks(spark, root, ["a", "b", "c"], sheet="Data", header_row=0).collect()
+    assert [tuple(r)[2:] for r in found] == [(1, "Brazil", None, "a & b"), (4, None, "7", "8")]
 
 
 def test_tree_excludes_named_files(spark):
