@@ -13,6 +13,8 @@ third of all lines).
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +182,51 @@ def education_features_all_origins(lines: DataFrame) -> DataFrame:
     })
 
 
+def profile_cube(lines: DataFrame) -> DataFrame:
+    """Counts per period and origin for each way to keep or sum over education, sex and age group.
+
+    In these three columns NULL means summed over and nothing else: a missing label reads 'unknown'.
+    The lines are summed once by all columns, and the subtotals are built from those sums, so lines
+    aren't multiplied by the eight grouping sets.
+    """
+
+    def label(name: str) -> Column:
+        found = F.lower(strip_ws(name))
+        return F.when(is_blank(name), F.lit("unknown")).otherwise(found)
+
+    parts = ["education", "sex", "age_group"]
+    sums = lines.groupBy(
+        "data_period", norm_code("coub").alias("origin"), label("edu_lfs").alias("education"),
+        F.coalesce(sex_of("sex"), label("sex")).alias("sex"), label("age_lfs").alias("age_group"),
+    ).agg(F.sum(count_value()).alias("total"), F.count(F.lit(1)).alias("lines"))
+    always = ["data_period", "origin"]
+    kept = [[*always, *chosen] for n in range(len(parts) + 1) for chosen in combinations(parts, n)]
+    sets = [[F.col(c) for c in columns] for columns in kept]
+    return sums.groupingSets(sets, *always, *parts).agg(F.sum("total").alias("total"), F.sum("lines").alias("lines"))
+
+
+def destination_coverage(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Origins, lines and lines with a valid count for every period of `files` and destination.
+
+    A destination missing from a period has a row of zeros. Destinations and origins are compared
+    regardless of case and outer spaces; lines without a destination are left out.
+    """
+    origin = norm_code("coub")
+    by_origin = lines.where(~is_blank("country")).groupBy(
+        "data_period", F.lower(strip_ws("country")).alias("destination"), F.when(origin != "", origin).alias("origin"),
+    ).agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_decimal("number")).alias("valid_lines"))
+    found = by_origin.groupBy("data_period", "destination").agg(
+        F.count("origin").alias("origins"), F.sum("lines").alias("lines"), F.sum("valid_lines").alias("valid_lines"))
+    # One row for each destination holds all periods, of which there are few.
+    periods = files.agg(F.collect_set("data_period").alias("periods"))
+    grid = found.select("destination").distinct().join(F.broadcast(periods)).select(
+        F.explode("periods").alias("data_period"), "destination")
+    measures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("origins", "lines", "valid_lines")]
+    return grid.join(found, ["data_period", "destination"], "left").select(
+        "data_period", "destination", *measures,
+        F.try_divide("valid_lines", "lines").alias("valid_share"))
+
+
 def summable(number: Column | str = "number") -> Column:
     """Lines whose count is a number, NULL or blank (blank and NULL sum as NULL)."""
     return is_blank(number) | is_decimal(number)

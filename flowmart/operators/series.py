@@ -60,3 +60,18 @@ def growth_analysis(features: DataFrame, flag_group: str = "high education",
                    flag.alias("high_education_flag"))
         .orderBy(F.col("year").desc_nulls_last(), F.col("growth_rate").desc_nulls_last())
     )
+
+
+def yearly(df: DataFrame, total: str, series: list[str], year: str = "year") -> DataFrame:
+    """One row for each series and year from its first to its last row, `reported` telling them apart.
+
+    Years without a row get the value on the straight line between the nearest rows before and after.
+    `df` has one row for each series and year, so a window holds the years of one series."""
+    order = Window.partitionBy(*series).orderBy(year)
+    following = df.withColumns({"_year": F.lead(year).over(order), "_total": F.lead(total).over(order)})
+    years = F.sequence(F.col(year), F.coalesce(F.col("_year") - 1, F.col(year)))
+    passed = (F.col("_at") - F.col(year)) / (F.col("_year") - F.col(year))
+    value = F.when(F.col("_at") == F.col(year), F.col(total)).otherwise(
+        F.col(total) + (F.col("_total") - F.col(total)) * passed)
+    return following.withColumn("_at", F.explode(years)).select(
+        *series, F.col("_at").alias(year), value.alias(total), (F.col("_at") == F.col(year)).alias("reported"))

@@ -5,11 +5,12 @@ over the raw ones, and the marts are views (cheap, always current) or
 stored tables (read often, worth materialising). Each relation is built only
 after those it reads; when one fails, the relations that depend on it are
 skipped and the others are still built. The run reports each relation with
-its kind and row count (NULL when it was not built).
+its kind and row count (NULL when it was not built; the log has the reason).
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -22,6 +23,9 @@ from flowmart.operators.stock import stage_stock
 from flowmart.sources.tables import publish_view, read_source, read_table, write_table
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class Relation:
     name: str
@@ -82,6 +86,7 @@ def build_marts(spark: SparkSession, stock: DataFrame, census: DataFrame,
             built[rel.name] = out
             report.append((rel.name, rel.kind, out.count()))
         except Exception:
+            LOG.exception("%s was not built", rel.name)
             report.append((rel.name, rel.kind, None))
     return spark.createDataFrame(report, "relation string, kind string, rows bigint")
 
