@@ -1,65 +1,48 @@
-"""Census stream and incremental loads built on the latest-delivery merge.
+"""Census loads from streams of deliveries.
 
-* `census_incremental_ingest`: process the deliveries that have arrived, then
-  stop; the next run resumes from the checkpoint. After all runs the table
-  holds every line of the latest delivery of each file.
-* `census_stream_ingest`: the same merge as a stream, keeping the columns the
-  downstream reports read.
-* `census_stream_origin_totals`: running totals per period and origin that
-  retract a replaced delivery.
+* `census_incremental_ingest`: load the deliveries that have arrived, then stop; the next run resumes
+  from the checkpoint. The table holds every line of the latest delivery of each file.
+* `census_stream_ingest`: the same, keeping the columns the downstream reports read.
+* `census_stream_origin_totals`: running totals per period and origin that retract a replaced delivery.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowmart.operators.census import CENSUS_COLUMNS
 from flowmart.streaming import deliveries as d
 
-DELIVERY_COLUMNS = ["file_id", "delivered_at", "data_period", "source_file"]
-CENSUS_DELIVERY_SCHEMA = ", ".join(
-    ["file_id bigint", "delivered_at timestamp", "data_period string", "source_file string"]
-    + [f"{c} string" for c in CENSUS_COLUMNS])
-STREAM_COLUMNS = ["file_id", "data_period", "source_file", "coub", "number", "country", "sex",
-                  "edu_lfs"]
+LINE_SCHEMA = ", ".join(["file_id bigint", *[f"{c} string" for c in CENSUS_COLUMNS]])
+STREAM_COLUMNS = ["coub", "number", "country", "sex", "edu_lfs"]
 
 
 def census_incremental_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                               files_per_trigger: int | None = None) -> DataFrame:
     """Run the incremental load once and return the census table it maintains."""
-    d.run_latest_delivery_stream(spark, landing, CENSUS_DELIVERY_SCHEMA, sink, checkpoint,
-                                 files_per_trigger=files_per_trigger, available_now=True)
+    d.load_deliveries(spark, landing, LINE_SCHEMA, sink, checkpoint, files_per_trigger=files_per_trigger)
     return read_census_table(spark, sink)
 
 
 def read_census_table(spark: SparkSession, sink: str) -> DataFrame:
     """The census table maintained by the incremental load, in published column order."""
-    return d.read_current(spark, sink, CENSUS_DELIVERY_SCHEMA).select(
-        *DELIVERY_COLUMNS, *CENSUS_COLUMNS)
+    return d.read_current(spark, sink, LINE_SCHEMA).select(
+        "file_id", "delivered_at", *d.FILE_KEY, *CENSUS_COLUMNS)
 
 
 def census_stream_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         files_per_trigger: int | None = None,
-                         available_now: bool = True) -> DataFrame:
+                         files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Stream deliveries into a sink holding the latest delivery of each file."""
-    keep = [*DELIVERY_COLUMNS, *[c for c in STREAM_COLUMNS if c not in DELIVERY_COLUMNS]]
-    d.run_latest_delivery_stream(spark, landing, CENSUS_DELIVERY_SCHEMA, sink, checkpoint,
-                                 prepare=lambda b: b.select(*keep),
-                                 files_per_trigger=files_per_trigger,
-                                 available_now=available_now)
-    types = {"file_id": "bigint", "delivered_at": "timestamp"}
-    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in keep)
-    return d.read_current(spark, sink, schema).select(*STREAM_COLUMNS)
+    d.load_deliveries(spark, landing, LINE_SCHEMA, sink, checkpoint,
+                      prepare=lambda lines: lines.select("file_id", *STREAM_COLUMNS),
+                      files_per_trigger=files_per_trigger, available_now=available_now)
+    schema = ", ".join(["file_id bigint", *[f"{c} string" for c in STREAM_COLUMNS]])
+    return d.read_current(spark, sink, schema).select("file_id", *d.FILE_KEY, *STREAM_COLUMNS)
 
 
 def census_stream_origin_totals(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                                files_per_trigger: int | None = None,
-                                available_now: bool = True) -> DataFrame:
+                                files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Stream deliveries into per-delivery partial sums; return the current totals."""
-    d.run_latest_delivery_stream(spark, landing, CENSUS_DELIVERY_SCHEMA, sink, checkpoint,
-                                 prepare=d.per_delivery_origin_partials,
-                                 files_per_trigger=files_per_trigger,
-                                 available_now=available_now)
-    return d.origin_totals(spark, sink).select(
-        "data_period", "origin", F.col("total").cast("double"), "lines", "valid_lines")
+    d.load_deliveries(spark, landing, LINE_SCHEMA, sink, checkpoint, prepare=d.per_delivery_origin_partials,
+                      files_per_trigger=files_per_trigger, available_now=available_now)
+    return d.origin_totals(spark, sink)
