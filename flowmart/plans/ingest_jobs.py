@@ -8,7 +8,8 @@
   header, typed by inference, without unpivoting.
 * `stock_archive_load` loads such exports from ZIP archives, with one type per
   column for all of them.
-* `load_stock` picks the stock reader by file suffix.
+* `load_stock` picks the stock reader by file suffix, `load_stock_files` loads
+  files of all kinds into one table.
 * `ingest` checks all inputs, clears the store, then loads the census and the stock.
 * `all_mode` ingests, builds the canonical summary and reports the largest flows.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmart.functions.numbers import parse_decimal
 from flowmart.operators import layout, ranking
 from flowmart.operators.census import CENSUS_COLUMNS
 from flowmart.operators.stock import STOCK_COLUMNS, canonical_summary
@@ -87,11 +89,15 @@ def stock_archive_load(spark: SparkSession, paths: str | list[str], name: str =
     return replaced_table(clean_csv.infer_types(text.select(*filled)), name)
 
 
+def _suffix(path: str) -> str:
+    return path.rsplit(".", 1)[-1].lower() if "." in path else ""
+
+
 def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataFrame:
     """Load one stock file, choosing the reader by suffix: .xlsx, .csv or .zip."""
-    suffix = path.rsplit(".", 1)[-1].lower() if "." in path else ""
+    suffix = _suffix(path)
     if suffix == "xlsx":
-        return stock_workbook_load(spark, path, name)
+        return stock_workbook_load(spark, [path], name)
     if suffix == "csv":
         return stock_csv_load(spark, path, name)
     if suffix == "zip":
@@ -101,6 +107,27 @@ def load_stock(spark: SparkSession, path: str, name: str = STOCK_TABLE) -> DataF
     raise ValueError(f"no stock reader for {path}")
 
 
+def load_stock_files(spark: SparkSession, paths: list[str], name: str = STOCK_TABLE) -> DataFrame:
+    """Load stock files of any kind into one table, each by the reader for its suffix.
+
+    All get the types of the stock table: codes are text as written, years whole numbers and measures
+    numbers, or NULL where a cell is none."""
+    other = [path for path in paths if _suffix(path) not in ("xlsx", "csv", "zip")]
+    if other or not paths:
+        raise ValueError(f"no stock reader for {other or 'no file'}")
+    books, exports, zipped = ([p for p in paths if _suffix(p) == suffix] for suffix in ("xlsx", "csv", "zip"))
+    frames = [stock_from_workbooks(spark, books)] if books else []
+    texts = [clean_csv.read_clean_csv(spark, path, None, HEADER_CELLS) for path in exports]
+    if zipped:
+        texts.append(archives.read_zipped_csvs(spark, zipped, STOCK_COLUMNS, HEADER_CELLS))
+    kinds = {"year": "int"} | dict.fromkeys(layout.MEASURES, "double")
+    for text in texts:
+        cells = {c: F.nullif(F.col(c), F.lit("")) if c in text.columns else F.lit(None).cast("string") for c in STOCK_COLUMNS}
+        frames.append(text.select(*[
+            (parse_decimal(cell).cast(kinds[c]) if c in kinds else cell).alias(c) for c, cell in cells.items()]))
+    return replaced_table(csv_tree.union_by_name([frame.select(*STOCK_COLUMNS) for frame in frames]), name)
+
+
 def _ingested(spark: SparkSession, census_root: str,
               stock_paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Check the inputs, drop the previous tables, load census, then stock; both as this run wrote them."""

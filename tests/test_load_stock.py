@@ -55,3 +55,18 @@ def test_workbook_and_legacy_suffix(spark):
                           "data_type", "year", "total", "male", "female", "sheet_name"]
     with pytest.raises(ValueError, match="xls"):
         ingest_jobs.load_stock(spark, os.path.join(folder, "old.xls"))
+
+
+def test_files_of_all_kinds_in_one_table(spark):
+    folder = _folder()
+    _workbook(os.path.join(folder, "book.xlsx"), "Table 1")
+    with open(os.path.join(folder, "stock.csv"), "w") as fh:
+        fh.write(CSV)
+    with zipfile.ZipFile(os.path.join(folder, "stock.zip"), "w") as zf:
+        zf.writestr("stock.csv", CSV)
+    files = [os.path.join(folder, f) for f in ("book.xlsx", "stock.csv", "stock.zip")]
+    df = ingest_jobs.load_stock_files(spark, files, name="stock_from_all")
+    assert sorted((r.destination, r.destination_code, r.year, r.total, r.coverage) for r in df.collect()) == sorted(
+        [("Chile", "152", 2020, 300.0, None), ("Japan", "392.0", 2024, None, None)] * 2)
+    with pytest.raises(ValueError, match="no stock reader"):
+        ingest_jobs.load_stock_files(spark, [os.path.join(folder, "old.xls")])
