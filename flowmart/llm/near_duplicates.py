@@ -12,10 +12,11 @@ runs of five words. Groups are the connected components of these links.
    one row.
 3. Slots are hashed in bands; texts that share a band are candidates. At similarity 0.8 a pair
    shares none of 20 bands of 4 slots once in 38,000 times.
-4. Candidates are verified on their whole texts. Not all pairs of a band are needed, as links
-   only have to connect a group: first each text is held against one leader in each band, for a
-   few rounds with other leaders. Then only pairs that share a band but aren't in one group yet
-   are left, and all of those whose signatures don't rule them out are verified.
+4. Not all pairs of a band are needed, as links only have to connect a group. First each text is
+   verified against the most central text of the bands that it is in: copies of one original are
+   less like each other than like the original. Then only pairs that share a band but aren't in one
+   group yet are left. Where bounds don't rule a pair out, its shingles are compared within the join,
+   so that only near-duplicates leave it.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case. A text of fewer
 than five words has one shingle.
@@ -43,7 +44,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 SLOTS_PER_BAND = 4
-LEADER_ROUNDS = 3
 # Signatures of texts at the required similarity agree in fewer slots than this less than once in
 # 100,000 times.
 LEAST_AGREEMENT = 0.6
@@ -93,7 +93,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in slices(texts):
             words, bounds = hashed_words(texts.slice(a, b - a), BETWEEN_SPACES)
             found = signatures(words, bounds, BANDS * SLOTS_PER_BAND)
-            # 32 bits of each winner are enough to compare one slot.
+            # 32 bits of each winner are enough to compare one slot. The slot's place goes into them, so
+            # that slots can be compared as a set.
+            found = mixed(found + np.arange(found.shape[1], dtype=np.uint64))
             values = pa.array((found.reshape(-1) >> np.uint64(32)).astype(np.uint32).view(np.int32))
             offsets = pa.array(np.arange(b - a + 1, dtype=np.int32) * found.shape[1])
             empty = pa.array(np.diff(bounds) == 0)
@@ -136,39 +138,63 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _leader_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each node with the leader of the band that it shares most often with that leader.
+def _leader_pairs(buckets: DataFrame) -> DataFrame:
+    """Each node with the leader of most of its bands.
 
-    A band's leader is the least node by a hash that changes with the turn. Where a node is in
-    the leader's group already, it takes the least node of the band's other groups.
+    A band's leader is its most central node, the one whose bands hold the most nodes together.
     """
-    rank = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "component")
-    led = buckets.groupBy("band", "component").agg(F.min(rank).alias("own")).groupBy("band").agg(
-        F.min("own").alias("one"), F.max("own").alias("other")).where("one.component <> other.component")
-    pairs = buckets.join(led, "band").select("node", F.when(
-        F.col("component") != F.col("one.component"), F.col("one.node")).otherwise(F.col("other.node")).alias("leader"))
-    best = pairs.groupBy("node", "leader").count().groupBy("node").agg(
-        F.max(F.struct("count", "leader")).alias("best"))
-    return best.select(*_ordered(F.col("node"), F.col("best.leader"))).distinct()
-
-
-def _remaining_pairs(buckets: DataFrame, signed: DataFrame) -> DataFrame:
-    """All pairs that share a band, aren't in one group and have similar signatures."""
-    split = buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+    rank = F.struct((-F.col("central")).alias("rank"), "node")
+    led = buckets.groupBy("band").agg(F.min(rank).alias("leader"))
+    pairs = buckets.join(led, "band").where("node <> leader.node").groupBy("node", "leader").count()
+    best = pairs.groupBy("node").agg(F.max(F.struct("count", (-F.col("leader.rank")).alias("central"), "leader.node")).alias("best"))
+    return best.select(*_ordered(F.col("node"), F.col("best.node"))).distinct()
+
+
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of (node, text) to (node, shingles), the distinct ones."""
+    for batch in batches:
+        for a, b in slices(batch.column("text")):
+            part = batch.slice(a, b - a)
+            text, shingle = distinct_shingles(*hashed_words(part.column("text"), BETWEEN_SPACES))
+            order = np.argsort(text, kind="stable")
+            bounds = np.searchsorted(text[order], np.arange(b - a + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle[order].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "shingles"])
+
+
+def _with_shareable(shingled: DataFrame) -> DataFrame:
+    """`shingled` (node, shingles) with the number of shingles that another of its nodes has too."""
+    counts = shingled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node"))
+    own = counts.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return shingled.join(own, "node", "left").withColumn(
+        "shareable", F.size("shingles") - F.coalesce("own", F.lit(0))).drop("own")
+
+
+def _remaining_links(buckets: DataFrame, found: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The near-duplicates that share a band but aren't in one group of `found` (node, component)."""
+    grouped = buckets.join(found, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component"))
+    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low <> high").select("band")
-    left = buckets.join(split, "band").join(signed, "node")
+    rest = stored(grouped.join(split, "band"))
+    nodes = rest.groupBy("node").agg(F.collect_list("band").alias("bands"))
+    shingled = stored(texts.join(nodes.select("node"), "node", "left_semi").mapInArrow(
+        _shingled, "node binary, shingles array<long>"))
+    left = rest.join(nodes.join(signed, "node").join(_with_shareable(shingled), "node"), "node")
     x, y = left.alias("x"), left.alias("y")
-    agreeing = F.size(F.filter(F.zip_with("x.slots", "y.slots", lambda s, t: s == t), lambda same: same))
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                  & (agreeing >= LEAST_AGREEMENT * BANDS * SLOTS_PER_BAND)).select(
-        *_ordered(F.col("x.node"), F.col("y.node"))).distinct()
 
+    def similar(shared: Column) -> Column:
+        return shared >= SIMILARITY * (F.size("x.shingles") + F.size("y.shingles") - shared)
 
-def _grouped(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """`buckets` with the components that `links` make."""
-    found = components(links)
-    return buckets.drop("component").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    agreeing = F.size(F.array_intersect("x.slots", "y.slots"))
+    # The cheap conditions come first. A pair counts in the least of the bands that it shares.
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+                  & similar(F.least("x.shareable", "y.shareable"))
+                  & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band"))
+                  & (agreeing >= LEAST_AGREEMENT * BANDS * SLOTS_PER_BAND)
+                  & similar(F.size(F.array_intersect("x.shingles", "y.shingles")))).select(
+        *_ordered(F.col("x.node"), F.col("y.node")))
 
 
 def text_groups(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -181,20 +207,15 @@ def text_groups(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFra
     bands = F.array(*[F.xxhash64(F.lit(i), F.slice("slots", 1 + i * SLOTS_PER_BAND, SLOTS_PER_BAND))
                       for i in range(BANDS)])
     banded = signed.select("node", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stored(banded.join(shared, "band").select("band", "node", F.col("node").alias("component")))
-    involved = buckets.select("node").distinct()
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    sized = stored(banded.join(shared, "band"))
+    involved = stored(sized.groupBy("node").agg(F.sum("n").alias("central")))
+    buckets = stored(sized.join(involved, "node").select("band", "node", "central"))
     texts = stored(rows.select("node", "text").join(involved, "node").groupBy("node").agg(
         F.first("text").alias("text")))
-    links = None
-    grouped = buckets
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(grouped, turn) if turn < LEADER_ROUNDS else _remaining_pairs(grouped, signed)
-        new = stored(_verify(pairs, texts))
-        links = new if links is None else links.unionAll(new)
-        if turn < LEADER_ROUNDS:
-            grouped = stored(_grouped(buckets, links))
-    return rows, stored(components(links))
+    links = stored(_verify(_leader_pairs(buckets), texts))
+    others = stored(_remaining_links(buckets, components(links), signed, texts))
+    return rows, stored(components(links.unionAll(others)))
 
 
 def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
