@@ -77,19 +77,32 @@ def leaf_budgets(tokens: dict[tuple, int], total: float, weights: dict[tuple, fl
     return {leaf: budgets[leaf] for leaf in tokens}
 
 
+def fitting_total(tokens: dict[tuple, int], weights: dict[tuple, float]) -> float:
+    """The most tokens that the first level of branches can give by weight without repeating any."""
+    have: dict[tuple, int] = defaultdict(int)
+    for leaf, n in tokens.items():
+        have[leaf[:1]] += n
+    wanted = {branch: weights.get(branch, 1.0) for branch, n in have.items() if n}
+    whole = sum(wanted.values())
+    return min((have[branch] * whole / weight for branch, weight in wanted.items() if weight), default=0.0)
+
+
 def mix(docs: DataFrame, path: dict[str, Column], tokens: Column, total: float | None = None,
-        share: float = 1.0, weights: dict[tuple, float] = WEIGHTS, epochs: int = 1, seed: int = 1) -> DataFrame:
+        share: float | None = 1.0, weights: dict[tuple, float] = WEIGHTS, epochs: int = 1, seed: int = 1) -> DataFrame:
     """The documents of the mix with the `epoch`, from 0, that each is taken in.
 
     `path` gives the branch of a document on each level. The mix has `total` tokens, or `share`
-    of all tokens there are, and each document up to `epochs` times.
+    of all tokens there are, and each document up to `epochs` times. If both are None, it has as
+    many as the weights of the first level allow with each document once.
     """
     columns = [docs[f"`{name}`"].cast("string") for name in docs.columns]
     rows = packed(docs, branch=F.struct(*[c.cast("string").alias(name) for name, c in path.items()]),
                   number=F.xxhash64(F.lit(seed), *columns), tokens=F.coalesce(tokens.cast("long"), F.lit(0)))
     light = stored(rows.select("branch", "number", "tokens"))
     counts = {tuple(r["branch"]): r["n"] for r in light.groupBy("branch").agg(F.sum("tokens").alias("n")).collect()}
-    budgets = leaf_budgets(counts, share * sum(counts.values()) if total is None else total, weights, epochs)
+    if total is None:
+        total = fitting_total(counts, weights) if share is None else share * sum(counts.values())
+    budgets = leaf_budgets(counts, total, weights, epochs)
     parts = [(leaf, epoch, budget - epoch * counts[leaf]) for leaf, budget in budgets.items()
              for epoch in range(epochs) if budget > epoch * counts[leaf]]
     plan = docs.sparkSession.createDataFrame(

@@ -41,3 +41,11 @@ def test_each_leaf_takes_a_prefix_that_fills_its_budget(spark):
         assert budgets[(source,)] - 1e-6 <= tokens <= budgets[(source,)] + longest
     assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").count() == 0
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, F.col("size")).count() == 0
+
+
+def test_total_that_fits_the_weights():
+    tokens = {("a", "x"): 100, ("a", "y"): 200, ("b", "z"): 600, ("c", "z"): 0}
+    assert mixing.fitting_total(tokens, {("a",): 0.25, ("b",): 0.75}) == 800
+    assert mixing.fitting_total(tokens, {("a",): 0.5, ("b",): 0.5}) == 600
+    assert mixing.fitting_total({("b", "z"): 5}, {("b",): 0.1}) == 5
+    assert mixing.fitting_total({}, {}) == 0
