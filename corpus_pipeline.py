@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flowmart.llm import decontaminate, mixing, near_duplicates, quality_rules, sharding
 from flowmart.session import checkpoint_root
 
-# Part of the tokens left that the mix takes. With less than all of them, the weights can hold.
-MIX_SHARE = 0.7
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that break a quality rule."""
@@ -34,9 +31,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes documents of each source by its weight, each at most once, so that what the
-    deduplication removed doesn't come back."""
-    mixed = mixing.mix(docs, mixing.source_path(), mixing.words(), share=MIX_SHARE, epochs=1)
+    """Takes as many documents as the weights of crawled and curated text allow, each at most once,
+    so that what the deduplication removed doesn't come back."""
+    mixed = mixing.mix(docs, mixing.source_path(), mixing.words(), share=None)
     return mixed.select(*docs.columns)
 
 
