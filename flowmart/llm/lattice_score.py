@@ -40,6 +40,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,10 +167,10 @@ def fit(table: DataFrame, lattice: Lattice, scores: np.ndarray, rounds: int = RO
     `counts` in each language; a word counts once in each language that has it."""
     context = table.sparkSession.sparkContext
     for _ in range(rounds):
-        sent = context.broadcast((lattice, scores))
+        sent = context.broadcast(cloudpickle.dumps((lattice, scores)))
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            lattice, scores = sent.value
+            lattice, scores = cloudpickle.loads(sent.value)
             total = np.zeros((scores.shape[2], *scores.shape[:2]))
             for batch in larger(batches):
                 for language, counts in enumerate(by_language(batch.column("counts"), scores.shape[2])):
@@ -200,12 +201,12 @@ def _scored(table: DataFrame, lattice: Lattice, scores: np.ndarray, words: np.nd
     """`table` with each word's log10 probability in each language, in columns p0, p1 and so on. The
     languages have `words` training words. `discount` is what each different word leaves to spelled
     words, `left` the sum of that."""
-    sent = table.sparkSession.sparkContext.broadcast((lattice, scores))
+    sent = table.sparkSession.sparkContext.broadcast(cloudpickle.dumps((lattice, scores)))
     spelled = np.log((left + 1) / (words + 1))
     names = [f"p{k}" for k in range(len(words))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, scores = sent.value
+        lattice, scores = cloudpickle.loads(sent.value)
         for batch in larger(batches):
             found = np.zeros((batch.num_rows, len(words)))
             for places, same in same_lengths(batch.column("word")):
@@ -240,7 +241,7 @@ def _summed(texts: DataFrame, frequent: pa.Table) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
                 hit = known[at] == words if len(known) else np.zeros(len(words), bool)
                 at, inside = at[hit], text[hit]
-                sums = [np.bincount(inside, v[at], b - a) for v in values]
+                sums = [np.bincount(inside, v[at], b - a).astype(float) for v in values]
                 rare = np.append(0, np.cumsum(np.bincount(text[~hit], minlength=b - a)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(np.bincount(inside, minlength=b - a).astype(float)), *map(pa.array, sums),

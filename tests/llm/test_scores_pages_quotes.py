@@ -51,6 +51,16 @@ def test_baseline_and_finite_scores(spark, ranks):
         assert math.isclose(row["base_score"], base, rel_tol=1e-9) and -math.inf < row["score"] < 0
 
 
+def test_partitions_without_texts_and_empty_tables(spark, ranks):
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(1, "a b c"), (2, "b")], schema).coalesce(1).unionAll(
+        spark.createDataFrame([(3, None), (4, None)], schema).coalesce(1))
+    found = {r["doc_id"]: r for r in lattice_score.score_texts(docs, ranks).collect()}
+    assert {i: r["n_tokens"] for i, r in found.items()} == {1: 4, 2: 2, 3: 1, 4: 1}
+    assert all(math.isfinite(r["score"]) for r in found.values())
+    assert lattice_score.score_texts(docs.limit(0), ranks).count() == 0
+
+
 def test_held_out_texts_score_above_the_baseline(spark, sf):
     """The model must predict texts that it hasn't seen better than whole words do."""
     held_out = lattice_score.document_scores(spark, sf).where("held_out")
