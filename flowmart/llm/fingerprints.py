@@ -71,12 +71,6 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.string())
 
 
-@F.arrow_udf(T.DoubleType())
-def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer("".join(x.to_pylist()).encode(), f"S{DIGITS}").reshape(-1, SLOTS) for x in (left, right))
-    return pa.array((a == b).mean(axis=1))
-
-
 @F.arrow_udf(T.DoubleType())
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     found = []
@@ -95,8 +89,10 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal slots of two fingerprints, 0 to 1."""
-    return _likeness(a, b)
+    """The share of equal slots of two fingerprints, 0 to 1; null if one is null."""
+    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
+    equal = F.filter(slots, lambda i: F.substr(a, i * DIGITS + 1, F.lit(DIGITS)) == F.substr(b, i * DIGITS + 1, F.lit(DIGITS)))
+    return F.when(a.isNotNull() & b.isNotNull(), F.size(equal) / SLOTS)
 
 
 def _banded(texts: DataFrame) -> DataFrame:
