@@ -32,14 +32,16 @@ WINDOW = 3
 # In characters, as not all languages put spaces between words: about ten and fifty English words.
 LEAST_WINDOW = 60
 PASSAGE = 250
-SENTENCE_ENDS = r"(?=[\x20\t]+[^\x20\x09-\x0D])(?<=[.!?…][\"'”’»)\]]?)|(?<=[。！？])(?=[^\x20\x09-\x0D])"
+SENTENCE_END = r"[.!?…][\"'”’»)\]]?(?=[\x20\t]+[^\x20\x09-\x0D])|[。！？](?=[^\x20\x09-\x0D])"
 _SPACE = " \t\n\x0b\f\r"
 
 
 def _pieces(text: Column) -> Column:
-    """The sentences of a text in order, with the number of their line."""
+    """The sentences of a text in order, with the number of their line.
+
+    A line holds no line break, so breaks can mark where its sentences end."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, n: F.transform(
-        F.split(line, SENTENCE_ENDS), lambda piece, i: F.struct(
+        F.split(F.regexp_replace(line, SENTENCE_END, "$0\n"), "\n"), lambda piece, i: F.struct(
             n.alias("line"), (i == 0).alias("begins"), piece.alias("text")))))
 
 
@@ -87,7 +89,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     places, from 0, of pieces that belong to later windows. Null where there are none."""
     rows = packed(docs, text=docs[f"`{text}`"].cast("string"), id=docs[f"`{id}`"],
                   key=digest(*[docs[f"`{name}`"] for name in docs.columns]))
-    windows = _windows(rows.select("id", "key", "text"))
+    windows = stored(_windows(rows.select("id", "key", "text")))
     # Most windows are found once. Only the others are compared by place.
     often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     repeated = stored(windows.join(often, "hash"))
