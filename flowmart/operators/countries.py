@@ -6,7 +6,7 @@ names; joins and windows only see the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import is_blank, parse_decimal, safe_ratio
@@ -46,15 +46,19 @@ def release_changes(stored: DataFrame, release: DataFrame) -> DataFrame:
         *FLOW, "change", "old_total", "new_total", (b - a).alias("difference"))
 
 
+def _between_countries(stock: DataFrame) -> DataFrame:
+    """Rows with a total, a year and two names, without those of regions."""
+    region = F.coalesce(parse_decimal(F.col("destination_code").cast("string")) >= FIRST_REGION_CODE, F.lit(False))
+    return stock.where(~is_blank("destination") & ~is_blank("origin") & F.col("year").isNotNull()
+                       & F.col("total").isNotNull() & ~region)
+
+
 def migration_balance(stock: DataFrame) -> DataFrame:
     """Per country and year the migrants living there, its own people living abroad, and the balance.
 
     Each row counts for both of its countries in one aggregation. Regions are left out."""
-    region = F.coalesce(parse_decimal(F.col("destination_code").cast("string")) >= FIRST_REGION_CODE, F.lit(False))
-    known = stock.where(~is_blank("destination") & ~is_blank("origin") & F.col("year").isNotNull()
-                        & F.col("total").isNotNull() & ~region)
     # Sums by flow first, so that only they are counted twice.
-    roles = flow_totals(known).select("year", F.inline(F.array(
+    roles = flow_totals(_between_countries(stock)).select("year", F.inline(F.array(
         F.struct(F.col("destination").alias("country"), F.col("total").alias("came"), F.lit(None).cast("double").alias("left")),
         F.struct(F.col("origin").alias("country"), F.lit(None).cast("double").alias("came"), F.col("total").alias("left")))))
     return roles.groupBy("country", "year").agg(
@@ -100,3 +104,30 @@ def stock_by_education(lines: DataFrame, files: DataFrame, stock: DataFrame, ori
         F.col("share").isNotNull() & F.col("stock_total").isNotNull())
     return known.select("destination", "year", "education_group", "share", "stock_total",
                         (F.col("share") * F.col("stock_total")).alias("estimate"))
+
+
+def estimated_flows(stock: DataFrame) -> DataFrame:
+    """How many people of each origin moved from one country to another between successive years.
+
+    A smaller stock is a loss and a larger one a gain. The origin country itself balances the
+    changes abroad: who is new there left it. Each loss is dealt to the gaining countries in
+    proportion to their gains. Countries without a stock in both years are left out.
+    """
+    totals = flow_totals(_between_countries(stock)).where("destination <> origin")
+    later = F.lead("year").over(Window.orderBy("year"))
+    # One row for each year that is reported.
+    years = totals.select("year").distinct().withColumn("to_year", later).where("to_year is not null")
+    after = totals.select("origin", "destination", F.col("year").alias("to_year"), F.col("total").alias("after"))
+    abroad = totals.join(F.broadcast(years), "year").join(after, ["origin", "destination", "to_year"]).select(
+        "origin", F.col("year").alias("from_year"), "to_year", F.col("destination").alias("country"),
+        (F.col("after") - F.col("total")).alias("change"))
+    between = ["origin", "from_year", "to_year"]
+    home = abroad.groupBy(*between).agg((-F.sum("change")).alias("change")).select(
+        *between, F.col("origin").alias("country"), "change")
+    changes = abroad.unionAll(home)
+    gains = changes.where("change > 0").select(*between, F.col("country").alias("to_country"), F.col("change").alias("gain"))
+    gained = gains.groupBy(*between).agg(F.sum("gain").alias("gained"))
+    losses = changes.where("change < 0").join(gained, between)
+    return losses.join(gains, between).select(
+        *between, F.col("country").alias("from_country"), "to_country",
+        (-F.col("change") * F.col("gain") / F.col("gained")).alias("migrants"))

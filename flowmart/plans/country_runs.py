@@ -32,6 +32,11 @@ def migration_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countries.migration_balance(read_source(spark, tables_dir, "stock_long"))
 
 
+def migration_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who moved between countries, estimated from the changes of stock between two reports."""
+    return countries.estimated_flows(read_source(spark, tables_dir, "stock_long"))
+
+
 def _sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (current_lines(spark, tables_dir), read_source(spark, tables_dir, "census_files"),
             read_source(spark, tables_dir, "stock_long"))
@@ -104,15 +109,33 @@ changes AS (
 SELECT * FROM changes WHERE change IS NOT NULL
 """
 
-MIGRATION_BALANCE_SQL = f"""
-WITH s AS (SELECT {_FLOW_KEYS}, total FROM stock_long
+_COUNTRY_STOCK = f"""s AS (SELECT {_FLOW_KEYS}, total FROM stock_long
            WHERE {_KEYED} AND total IS NOT NULL AND {_strip('destination')} <> '' AND {_strip('origin')} <> ''
-             AND coalesce({_number('destination_code')}, 0) < 900),
+             AND coalesce({_number('destination_code')}, 0) < 900)"""
+
+MIGRATION_BALANCE_SQL = f"""
+WITH {_COUNTRY_STOCK},
 i AS (SELECT destination AS country, year, sum(total) AS immigrants FROM s GROUP BY ALL),
 e AS (SELECT origin AS country, year, sum(total) AS emigrants FROM s GROUP BY ALL)
 SELECT country, year, immigrants, emigrants, immigrants - emigrants AS balance FROM i FULL JOIN e USING (country, year)
 """
 
+MIGRATION_FLOWS_SQL = f"""
+WITH {_COUNTRY_STOCK},
+t AS (SELECT origin, destination, CAST(year AS INTEGER) AS year, sum(total) AS total FROM s
+      WHERE origin <> destination GROUP BY ALL),
+y AS (SELECT year AS from_year, lead(year) OVER (ORDER BY year) AS to_year FROM (SELECT DISTINCT year FROM t)),
+abroad AS (SELECT a.origin, from_year, to_year, a.destination AS country, b.total - a.total AS change
+           FROM y JOIN t a ON a.year = from_year
+           JOIN t b ON b.year = to_year AND b.origin = a.origin AND b.destination = a.destination),
+c AS (SELECT * FROM abroad UNION ALL
+      SELECT origin, from_year, to_year, origin, -sum(change) FROM abroad GROUP BY ALL)
+SELECT l.origin, l.from_year, l.to_year, l.country AS from_country, g.country AS to_country,
+       -l.change * g.change / (SELECT sum(x.change) FROM c x WHERE x.change > 0 AND x.origin = l.origin
+                                 AND x.from_year = l.from_year) AS migrants
+FROM c l JOIN c g ON g.origin = l.origin AND g.from_year = l.from_year AND l.change < 0 AND g.change > 0
+"""
+
 _LINES = """latest AS (
   SELECT * FROM census_files
   QUALIFY row_number() OVER (PARTITION BY data_period, source_file ORDER BY delivered_at DESC, file_id DESC) = 1),

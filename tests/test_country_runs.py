@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows, normalize, tables_dir
     (runs.annual_series, runs.ANNUAL_SERIES_SQL), (runs.release_check, runs.RELEASE_CHECK_SQL),
     (runs.migration_balance, runs.MIGRATION_BALANCE_SQL), (runs.census_stock_comparison, runs.CENSUS_STOCK_SQL),
     (runs.education_estimate, runs.EDUCATION_ESTIMATE_SQL), (runs.profile_cube, runs.PROFILE_CUBE_SQL),
-    (runs.destination_coverage, runs.DESTINATION_COVERAGE_SQL),
+    (runs.destination_coverage, runs.DESTINATION_COVERAGE_SQL), (runs.migration_flows, runs.MIGRATION_FLOWS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, run, sql, scale):
     assert assert_same_rows(run(spark, tables_dir(scale)), sql, tables_dir(scale))
@@ -66,3 +66,23 @@ def test_cube_subtotals_are_sums_of_what_they_hide(spark):
     detailed = cube.where("education is not null and sex is not null and age_group is not null").groupBy(*kept).agg(F.sum("lines"))
     hidden = cube.where("education is not null and sex is not null and age_group is null").select(*kept, "lines")
     assert normalize(map(tuple, detailed.collect())) == normalize(map(tuple, hidden.collect()))
+
+
+def test_losses_are_dealt_to_gains(spark):
+    stock = spark.createDataFrame(
+        [(d, None, "Peru", y, t) for d, y, t in [
+            ("Chile", 2010, 50.0), ("Chile", 2020, 20.0), ("Japan", 2010, 0.0), ("Japan", 2020, 40.0),
+            ("Spain ", 2010, 10.0), ("SPAIN", 2020, 30.0), ("Italy", 2020, 9.0), ("Peru", 2010, 1.0), ("Peru", 2020, 7.0)]]
+        + [("Asia", "935", "Peru", 2010, 1.0), ("Chile", None, "Cuba", 2005, 5.0), ("Chile", None, "Cuba", 2020, 9.0)], STOCK)
+    assert normalize(map(tuple, countries.estimated_flows(stock).collect())) == normalize([
+        ("peru", 2010, 2020, a, b, n) for a, b, n in [
+            ("chile", "japan", 20.0), ("chile", "spain", 10.0), ("peru", "japan", 20.0), ("peru", "spain", 10.0)]])
+
+
+def test_arrivals_less_departures_are_the_change(spark):
+    flows = runs.migration_flows(spark, tables_dir()).persist()
+    assert flows.where("migrants <= 0 or from_country = to_country").count() == 0
+    key = ["origin", "from_year", "to_year"]
+    both = flows.select(*key, F.col("to_country").alias("country")).intersect(
+        flows.select(*key, F.col("from_country").alias("country")))
+    assert flows.count() > 0 and both.count() == 0
