@@ -227,6 +227,44 @@ def destination_coverage(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.try_divide("valid_lines", "lines").alias("valid_share"))
 
 
+def revision_history(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """What each delivery did to the total of its period: the delivery it replaces, the change and the total since.
+
+    Lines are summed by delivery first; windows hold the deliveries of one file or one period."""
+    own = lines.groupBy("file_id").agg(F.sum(count_value()).alias("own"))
+    totals = files.join(own, "file_id", "left").withColumn("own", F.coalesce("own", F.lit(0.0)))
+    arrival = ["delivered_at", "file_id"]
+    same_file = Window.partitionBy(*FILE_KEY).orderBy(*arrival)
+    changes = totals.withColumns({
+        "replaced_file_id": F.lag("file_id").over(same_file),
+        "change": F.col("own") - F.coalesce(F.lag("own").over(same_file), F.lit(0.0))})
+    so_far = Window.partitionBy("data_period").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("file_id", "data_period", "delivered_at", "replaced_file_id", "change",
+                          F.sum("change").over(so_far).alias("period_total"))
+
+
+# Years from one census to the next, and in an age group such as 25-29.
+CENSUS_INTERVAL = 5
+
+
+def cohort_change(lines: DataFrame) -> DataFrame:
+    """Counts of each origin, destination and birth cohort, and their change since the census before.
+
+    A cohort is named by the census year less the lower age of its group. Lines without a five-year
+    age group, a year, an origin or a destination are left out."""
+    start, age = F.substring("data_period", 1, 4), strip_ws("age_cen")
+    lower, upper = [F.regexp_extract(age, "^([0-9]{1,3})-([0-9]{1,3})$", n).try_cast("int") for n in (1, 2)]
+    year = F.when(start.rlike("^[0-9]{4}$"), start.try_cast("int"))
+    known = lines.where(~is_blank("coub") & ~is_blank("country") & year.isNotNull() & (upper - lower == CENSUS_INTERVAL - 1))
+    who = ["origin", "destination", "cohort"]
+    totals = known.groupBy(
+        norm_code("coub").alias("origin"), F.lower(strip_ws("country")).alias("destination"),
+        (year - lower).alias("cohort"), year.alias("year")).agg(F.sum(count_value()).alias("total"))
+    before = Window.partitionBy(*who).orderBy("year").rangeBetween(-CENSUS_INTERVAL, -CENSUS_INTERVAL)
+    return totals.withColumn("previous_total", F.first("total").over(before)).withColumn(
+        "change", F.col("total") - F.col("previous_total"))
+
+
 def summable(number: Column | str = "number") -> Column:
     """Lines whose count is a number, NULL or blank (blank and NULL sum as NULL)."""
     return is_blank(number) | is_decimal(number)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import is_decimal
-from flowmart.operators import census, deliveries, quality, series, sketches
+from flowmart.operators import census, deliveries, labels, quality, series, sketches
 from flowmart.sources.tables import publish_view, read_source, read_table, replaced_table, write_table
 
 
@@ -116,6 +116,25 @@ def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("valid_lines").cast("long").alias("valid_lines"))
 
 
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each delivery changed the census total of its period."""
+    return census.revision_history(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def cohort_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrants of each birth cohort from one census to the next (current lines)."""
+    return census.cohort_change(current_lines(spark, tables_dir))
+
+
+def harmonised_labels(spark: SparkSession, tables_dir: str, name: str = "census_harmonised",
+                      changes_name: str = "census_respellings") -> DataFrame:
+    """Store the current lines with one spelling for each label, and the list of replaced spellings."""
+    lines = current_lines(spark, tables_dir).select("file_id", *census.CENSUS_COLUMNS)
+    texts = [c for c in census.CENSUS_COLUMNS if c != "number"]
+    changes = replaced_table(labels.respellings(lines, texts), changes_name)
+    return replaced_table(labels.respelt(lines, changes), name)
+
+
 def staged_census_view(spark: SparkSession, tables_dir: str, view: str = "stg_census") -> DataFrame:
     """Stage the census lines and publish them as a view."""
     return publish_view(census.stage_census(_lines(spark, tables_dir)), view)
@@ -348,3 +367,39 @@ SELECT {_OTHER}, data_period, source_file, sum({_num_sql('number')}) AS total
 FROM cur WHERE {_SUMMABLE}
 GROUP BY ALL
 """
+
+REVISION_HISTORY_SQL = f"""
+WITH own AS (SELECT file_id, sum({_num_sql('number')}) AS own FROM census_rows GROUP BY 1),
+f AS (SELECT c.*, coalesce(own, 0) AS own FROM census_files c LEFT JOIN own USING (file_id)),
+r AS (SELECT *, lag(file_id) OVER (PARTITION BY data_period, source_file ORDER BY delivered_at, file_id) AS replaced FROM f)
+SELECT r.file_id, r.data_period, r.delivered_at, r.replaced, r.own - coalesce(p.own, 0) AS change,
+       (SELECT sum(own) FROM (
+          SELECT own FROM f WHERE f.data_period = r.data_period AND (f.delivered_at, f.file_id) <= (r.delivered_at, r.file_id)
+          QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY delivered_at DESC, file_id DESC) = 1)) AS period_total
+FROM r LEFT JOIN f p ON p.file_id = r.replaced
+"""
+
+COHORT_CHANGE_SQL = _CURRENT + f""",
+x AS (SELECT upper({_strip_sql('coub')}) AS origin, lower({_strip_sql('country')}) AS destination,
+             CAST(left(data_period, 4) AS INTEGER) AS year, string_split({_strip_sql('age_cen')}, '-') AS ages,
+             {_num_sql('number')} AS n
+      FROM cur WHERE regexp_full_match(left(data_period, 4), '[0-9]{{4}}') AND {_strip_sql('coub')} <> ''
+        AND {_strip_sql('country')} <> '' AND regexp_full_match({_strip_sql('age_cen')}, '[0-9]+-[0-9]+')),
+t AS (SELECT origin, destination, year - CAST(ages[1] AS INTEGER) AS cohort, year, sum(n) AS total
+      FROM x WHERE CAST(ages[2] AS INTEGER) - CAST(ages[1] AS INTEGER) = 4 GROUP BY ALL)
+SELECT t.*, p.total AS previous_total, t.total - p.total AS change
+FROM t LEFT JOIN t p ON p.origin = t.origin AND p.destination = t.destination AND p.cohort = t.cohort AND p.year = t.year - 5
+"""
+
+
+def _usual_sql(column: str) -> str:
+    return f"""{column}_usual AS (
+  SELECT lower(s) AS label, s FROM (SELECT {_strip_sql(column)} AS s, count(*) AS n FROM cur WHERE {column} IS NOT NULL GROUP BY 1)
+  QUALIFY row_number() OVER (PARTITION BY lower(s) ORDER BY n DESC, s) = 1)"""
+
+
+_TEXTS = [c for c in census.CENSUS_COLUMNS if c != "number"]
+HARMONISED_LABELS_SQL = (
+    _CURRENT + "," + ",\n".join(map(_usual_sql, _TEXTS)) + "\nSELECT cur.file_id, "
+    + ", ".join("cur.number" if c == "number" else f"{c}_usual.s AS {c}" for c in census.CENSUS_COLUMNS) + " FROM cur\n"
+    + "\n".join(f"LEFT JOIN {c}_usual ON {c}_usual.label = lower({_strip_sql('cur.' + c)})" for c in _TEXTS))

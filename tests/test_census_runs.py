@@ -6,8 +6,9 @@ import os
 
 import pytest
 
+from flowmart.operators import labels
 from flowmart.plans import census_runs as c
-from tests.conftest import assert_same_rows, data_root, duck
+from tests.conftest import assert_same_rows, data_root, duck, normalize
 
 CASES = [
     (c.count_quarantine, c.COUNT_QUARANTINE_SQL),
@@ -23,6 +24,9 @@ CASES = [
     (c.sums_by_all, c.SUMS_BY_ALL_SQL),
     (c.grand_total, c.GRAND_TOTAL_SQL),
     (c.year_summary, c.YEAR_SUMMARY_SQL),
+    (c.revision_history, c.REVISION_HISTORY_SQL),
+    (c.cohort_change, c.COHORT_CHANGE_SQL),
+    (c.harmonised_labels, c.HARMONISED_LABELS_SQL),
 ]
 
 
@@ -107,3 +111,17 @@ def test_quarantine_and_counted_lines_partition_current_lines(spark, sf):
 def test_period_coverage(spark, scale):
     folder = os.path.join(data_root(), scale)
     assert_same_rows(c.period_coverage(spark, folder), c.PERIOD_COVERAGE_SQL, folder)
+
+
+def test_labels_take_their_usual_spelling(spark):
+    given = spark.createDataFrame(
+        [("High", "x"), (" High\t", "X"), ("high", None), ("HIGH", " "), ("low", "y"), ("Low", "Y "), (None, "F"), ("", "Female")],
+        "level string, mark string")
+    changes = labels.respellings(given, ["level", "mark"])
+    assert sorted(map(tuple, changes.collect())) == [
+        ("level", " High\t", "High", 1), ("level", "HIGH", "High", 1), ("level", "high", "High", 1),
+        ("level", "low", "Low", 1), ("mark", " ", "", 1), ("mark", "Y ", "Y", 1), ("mark", "x", "X", 1), ("mark", "y", "Y", 1)]
+    found = labels.respelt(given, changes)
+    assert normalize(map(tuple, found.collect())) == normalize([
+        ("High", "X"), ("High", "X"), ("High", None), ("High", ""), ("Low", "Y"), ("Low", "Y"), (None, "F"), ("", "Female")])
+    assert labels.respellings(found, ["level", "mark"]).count() == 0
