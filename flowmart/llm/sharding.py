@@ -8,7 +8,8 @@ rows and deals them out by its counts, and every shard permutes what it gets. Th
 uniform random order of all rows, and shard sizes differ by one at most.
 
 Only the counts, one number for each partition and shard, pass through the driver. A shard is
-permuted in blocks, so its size isn't bound by one task.
+permuted in blocks that its rows choose at random, so its size isn't bound by one task. The blocks
+follow each other, each beginning where the counts of those before it end.
 
 Defined results: null texts and ids are rows like any other. Rows that are equal in all columns
 take places of their own. An empty table gives an empty result. Columns of the input named
@@ -70,24 +71,25 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 1) ->
     columns = [docs[f"`{name}`"].cast("string") for name in docs.columns]
     total = docs.count()
     partitions = LEAST_PARTITIONS + total // ROWS_IN_TASK
-    # A large shard is several cells side by side, each permuted on its own.
-    cells = shards * (1 + total // shards // ROWS_IN_TASK)
+    blocks = 1 + total // shards // ROWS_IN_TASK
     rows = packed(docs, partition=F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(partitions)).cast("int"),
                   first=F.xxhash64(F.lit(seed + 1), *columns), second=F.xxhash64(F.lit(seed + 2), *columns))
     sizes = {r["partition"]: r["count"] for r in rows.groupBy("partition").count().collect()}
-    room = [part for size in _even(total, shards) for part in _even(size, cells // shards)]
-    matrix = communication_matrix([sizes.get(i, 0) for i in range(partitions)], room, seed)
+    matrix = communication_matrix([sizes.get(i, 0) for i in range(partitions)], _even(total, shards), seed)
     ends = docs.sparkSession.createDataFrame(
         [(i, np.cumsum(counts).tolist()) for i, counts in enumerate(matrix)], "partition int, ends array<bigint>")
-    starts = np.concatenate([np.cumsum([0, *x[:-1]]) for x in np.reshape(room, (shards, -1))]).tolist()
 
     permuted = F.row_number().over(Window.partitionBy("partition").orderBy("first", "second"))
     dealt = rows.withColumn("place", permuted).join(F.broadcast(ends), "partition").select(
-        "row", "first", "second", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("cell"))
-    again = F.row_number().over(Window.partitionBy("cell").orderBy("second", "first"))
-    start = F.get(F.lit(starts), F.col("cell"))
-    placed = dealt.withColumn("slot", (start + again - 1).cast("long")).withColumn(
-        "shard", F.floor(F.col("cell") / F.lit(cells // shards)).cast("int"))
+        "row", "first", "second", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard"),
+        F.pmod(F.xxhash64("second"), F.lit(blocks)).alias("block"))
+    # Counting needs the keys only; the rows themselves are dealt once.
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("shard", "block").count().select(
+        "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    again = F.row_number().over(Window.partitionBy("shard", "block").orderBy("second", "first"))
+    placed = dealt.withColumn("again", again).join(F.broadcast(starts), ["shard", "block"]).withColumn(
+        "slot", F.col("start") + F.col("again") - 1)
     return unpacked(placed, "shard", "slot")
 
 

@@ -16,6 +16,16 @@ def test_shards_are_gapless_even_and_whole(spark, monkeypatch):
     assert sharding.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_every_place_is_equally_likely(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_IN_TASK", 100)
+    found = sharding.shuffle_into_shards(spark.range(4000), shards=4, seed=5).toPandas()
+    assert sorted(zip(found["shard"], found["slot"])) == [(a, b) for a in range(4) for b in range(1000)]
+    # Neither shards nor places within them depend on where a row stood.
+    assert abs(np.corrcoef(found["id"], found["slot"])[0, 1]) < 0.08
+    quarters = found.groupby(["shard", found["id"] // 1000]).size()
+    assert quarters.between(190, 310).all() and len(quarters) == 16
+
+
 def test_matrix_has_the_given_sums_and_large_draws_their_law():
     matrix = np.array(sharding.communication_matrix([5, 0, 9, 7], [7, 7, 7], seed=1))
     assert matrix.sum(axis=1).tolist() == [5, 0, 9, 7] and matrix.sum(axis=0).tolist() == [7, 7, 7]
