@@ -8,8 +8,10 @@ text with the passage is the one quoted, if that is a third of the passage or mo
 salutation or a signature. The passage with the fewest marks that is found tells which message is
 answered; deeper ones stand in where that message is lost.
 
-Units that many messages of a mailbox hold tell little about which one is quoted. They stand for the
-first of these messages, and count only between messages that share no rarer unit.
+Units that many messages of a mailbox hold would link each of these to every passage with such a unit.
+Messages with the same set of such common units share equally much of them with any passage, so the
+passage is compared with each set once; the first message of a set stands for the others unless a
+passage also shares rarer units with one of them. No message is left out of the comparison.
 Following the answers up to the first message gives the conversation and the depth in it.
 
 Defined results: null and empty texts quote nothing and are never quoted. Of equal messages the
@@ -30,7 +32,7 @@ MARKS = r"^(?:[ \t]*>)+"
 # The line that mail programs put above a quotation.
 INTRODUCTION = r"(?i)^(?:on|am|le|el)\b.*(?:wrote|schrieb|a écrit|escribió)\s?:\s*$"
 SENTENCE_ENDS = r"(?<=[.!?…。！？]) "
-# A unit in more messages of a mailbox than this is a common one.
+# Units in more messages of a mailbox than this are compared by sets.
 COMMON = 8
 
 
@@ -51,16 +53,21 @@ def _quoted_messages(quoted: DataFrame, own: DataFrame) -> DataFrame:
     """(box, number, up): the message `up` that each message quotes, of passages (box, number, lines,
     passage), those of `quoted` with their `level`."""
     holders = _units(own).select("box", "hash", "number").distinct()
-    counted = holders.groupBy("box", "hash").agg(F.count("*").alias("n"), F.min("number").alias("up"))
-    rare = holders.join(counted.where(F.col("n") <= COMMON).select("box", "hash"), ["box", "hash"]).select(
-        "box", "hash", F.col("number").alias("up"), F.lit(True).alias("rare"))
-    known = rare.unionAll(counted.where(F.col("n") > COMMON).select("box", "hash", "up", F.lit(False)))
-    sized = quoted.withColumn("length", F.length("passage"))
-    shared = _units(sized).drop("passage").join(known, ["box", "hash"]).where("up < number").groupBy(
-        "box", "number", "level", "length", "up").agg(
-        F.sum("size").alias("all"), F.sum(F.when(F.col("rare"), F.col("size")).otherwise(0)).alias("rare"))
-    return shared.where(3 * F.col("all") >= F.col("length")).groupBy("box", "number").agg(
-        F.min(F.struct("level", -F.col("rare"), -F.col("all"), "up")).alias("nearest")).select(
+    counted = holders.groupBy("box", "hash").agg((F.count("*") > COMMON).alias("common"))
+    known = holders.withColumnRenamed("number", "up").join(counted, ["box", "hash"])
+    sets = known.where("common").groupBy("box", "up").agg(F.sort_array(F.collect_list("hash")).alias("set"))
+    firsts = sets.groupBy("box", "set").agg(F.min("up").alias("first"))
+    units = _units(quoted.withColumn("length", F.length("passage"))).drop("passage")
+    passage = ["box", "number", "level", "length"]
+    common = units.join(firsts.select("box", "first", F.explode("set").alias("hash")), ["box", "hash"]).where(
+        "first < number").groupBy(*passage, "first").agg(F.sum("size").alias("common"))
+    rare = units.join(known.where("not common"), ["box", "hash"]).where("up < number").groupBy(*passage, "up").agg(
+        F.sum("size").alias("rare"))
+    both = rare.join(sets.join(firsts, ["box", "set"]).select("box", "up", "first"), ["box", "up"], "left").join(
+        common, [*passage, "first"], "left").select(*passage, "up", (F.col("rare") + F.coalesce("common", F.lit(0))).alias("shared"))
+    shared = both.unionAll(common.select(*passage, "first", "common"))
+    return shared.where(3 * F.col("shared") >= F.col("length")).groupBy("box", "number").agg(
+        F.min(F.struct("level", -F.col("shared"), "up")).alias("nearest")).select(
         "box", "number", F.col("nearest.up").alias("up"))
 
 

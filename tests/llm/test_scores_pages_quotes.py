@@ -154,3 +154,14 @@ def test_replies_that_quote_in_part_are_linked(spark):
     found = quote_links.linked_conversations(spark.createDataFrame(
         [("m", *x) for x in given], "conv_id string, turn int, text string")).collect()
     assert {r["turn"]: r["reply_to"] for r in found if r["reply_to"]} == {3: 2, 4: 2, 5: 2, 30: 1, 31: 15}
+
+
+def test_common_sentences_link_to_the_message_that_has_most_of_them(spark):
+    # Invented messages. Ten hold one sentence of the quotation, ten the other, and only message 30 both.
+    given = [(n, f"The ferry is late.\nNote {n}") for n in range(1, 11)]
+    given += [(n, f"It sails at noon.\nNote {n}") for n in range(11, 21)]
+    given += [(30, "The ferry is late.\nBring a coat.\nIt sails at noon."),
+              (40, "Thanks\n> The ferry is late.\n> [...]\n> It sails at noon.")]
+    found = quote_links.linked_conversations(spark.createDataFrame(
+        [("m", *x) for x in given], "conv_id string, turn int, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in found if r["reply_to"]} == {40: 30}
