@@ -236,3 +236,13 @@ def test_typed_csv_with_other_delimiter(spark):
     path = _write(f"{_tmp()}/t.csv", "a;b\n1;x\n2;y\n")
     df = clean_csv.read_typed_csv(spark, path, sep=";")
     assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
+
+
+def test_union_of_very_many_batches_is_one_join(spark):
+    rows = spark.range(3000).selectExpr("id as batch", "'x' as a", "'y' as b", "'z' as c")
+    headers = spark.range(3000).selectExpr(
+        "id as batch", "-id as path", "case when id % 2 = 0 then array('c', 'a') else array('b') end as names")
+    out = csv_tree.union_by_name(rows, headers)
+    assert out.columns == ["batch", "b", "c", "a"]
+    assert {tuple(r)[1:] for r in out.where("batch < 2").collect()} == {(None, "z", "x"), ("y", None, None)}
+    assert out.count() == 3000
