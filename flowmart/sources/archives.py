@@ -18,11 +18,11 @@ import sys
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_ROWS = 50_000
+BATCH_ROWS = 10_000
 
 
 class MissingCsvMember(ValueError):
@@ -37,14 +37,14 @@ def first_csv_member(archive: zipfile.ZipFile) -> str:
     raise MissingCsvMember(f"no .csv member among {archive.namelist()}")
 
 
-def csv_rows(content: bytes, columns: list[str], min_cells: int = 1) -> Iterator[list[list[str | None]]]:
+def csv_rows(content: bytes | pa.Buffer, columns: list[str], min_cells: int = 1) -> Iterator[list[list[str | None]]]:
     """Batches of rows of the archive's first CSV member, cells placed by header name.
 
     Header names are matched stripped and regardless of case. Present cells
     are text ('' when empty); columns the header lacks are None. Raises
     `ValueError` if no record can be the header.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(pa.BufferReader(content)) as archive:
         member = first_csv_member(archive)
         with archive.open(member) as raw:
             reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""), skipinitialspace=True)
@@ -78,19 +78,18 @@ def read_zipped_csvs(spark: SparkSession, paths: str | list[str], columns: list[
     """
     schema = ", ".join(["archive string"] + [f"`{c}` string" for c in columns])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = posixpath.basename(path)
-                for rows in csv_rows(bytes(content), columns, min_cells):
-                    frame = pd.DataFrame(rows, columns=columns)
-                    frame.insert(0, "archive", name)
-                    yield frame
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                name = posixpath.basename(path.as_py())
+                for rows in csv_rows(content.as_buffer(), columns, min_cells):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(cells, pa.string()) for cells in ([name] * len(rows), *zip(*rows))], ["archive", *columns])
 
     reader = spark.read.format("binaryFile")
     if isinstance(paths, str):
         reader = reader.option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
-    return reader.load(paths).select("path", "content").mapInPandas(parse, schema)
+    return reader.load(paths).select("path", "content").mapInArrow(parse, schema)
 
 
 # Executors need not have this package installed: functions defined here
