@@ -52,12 +52,12 @@ def _units(passages: DataFrame) -> DataFrame:
 def _quoted_messages(quoted: DataFrame, own: DataFrame) -> DataFrame:
     """(box, number, up): the message `up` that each message quotes, of passages (box, number, lines,
     passage), those of `quoted` with their `level`."""
-    holders = _units(own).select("box", "hash", "number").distinct()
+    holders = stored(_units(own).select("box", "hash", "number").distinct())
     counted = holders.groupBy("box", "hash").agg((F.count("*") > COMMON).alias("common"))
     known = holders.withColumnRenamed("number", "up").join(counted, ["box", "hash"])
     sets = known.where("common").groupBy("box", "up").agg(F.sort_array(F.collect_list("hash")).alias("set"))
     firsts = sets.groupBy("box", "set").agg(F.min("up").alias("first"))
-    units = _units(quoted.withColumn("length", F.length("passage"))).drop("passage")
+    units = stored(_units(quoted.withColumn("length", F.length("passage"))).drop("passage"))
     passage = ["box", "number", "level", "length"]
     common = units.join(firsts.select("box", "first", F.explode("set").alias("hash")), ["box", "hash"]).where(
         "first < number").groupBy(*passage, "first").agg(F.sum("size").alias("common"))
