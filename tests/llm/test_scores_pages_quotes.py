@@ -105,6 +105,19 @@ def test_page_text(spark):
     assert (found[9], found[10], found[11]) == ("", "", "Kept text\nb")
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    # Invented pages. All have the same teaser, and two articles quote the same sentence.
+    quote = "<p>Quoted sentence</p>"
+    page = "<article><h2>Teaser</h2><p>Read this</p></article><article><h1>Title {0}</h1>{1}<p>{2}</p></article>"
+    pages = [(i, f"http://host/{i}", page.format(i, quote * (i < 2), f"own text {i} " * 9)) for i in range(4)]
+    pages.append((4, "http://other/", page.format(4, "", "own text")))
+    found = {r["page_id"]: r["text"] for r in page_text.main_texts(
+        spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert found[1] == "Title 1\nQuoted sentence\n" + ("own text 1 " * 9).strip()
+    assert found[2] == "Title 2\n" + ("own text 2 " * 9).strip()
+    assert found[4] == "Teaser\nRead this\nTitle 4\nown text"
+
+
 @pytest.mark.parametrize("html, text", [
     ("<form><nav>menu</nav><article><p>Own text</p></article></form>", "Own text"),
     ("<h1>Site</h1><form><p>Own text of a page in a form</p><p>and more</p></form>",
