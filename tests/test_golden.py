@@ -108,6 +108,21 @@ def test_sum_by_all_blank_is_null_and_bad_text_left_out(spark):
     assert census.sum_by_all(df.select("number")).first().total == 12.0
 
 
+def test_sum_by_all_shuffles_only_lines_that_repeat(spark):
+    rows = [(f"k{i}", None if i % 2 else "x", str(i)) for i in range(50)] + [("k1", None, "4"), (None, "k1", "2")]
+    df = spark.createDataFrame(rows, "k string, l string, number string")
+    summed = census.sum_by_all(df)
+    got = {(r.k, r.l): r.total for r in summed.collect()}
+    assert got == {(k, l): float(n) for k, l, n in rows} | {("k1", None): 5.0}
+    plan = summed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    spark.conf.set("spark.flowmart.broadcastLimit", "0")
+    try:
+        assert {(r.k, r.l): r.total for r in census.sum_by_all(df).collect()} == got
+    finally:
+        spark.conf.unset("spark.flowmart.broadcastLimit")
+
+
 def test_census_features_loose_match(spark):
     cols = census.CENSUS_COLUMNS
     values = [("BRA",), ("Gibraltar",), ("PRT",), (None,), (" bra",)]
